@@ -1,16 +1,14 @@
-"""Reference SQL for the queries whose result SQL can state, one file per query in ``plans/sql``.
+"""Reference SQL for the queries whose result SQL can state.
 
-The SQL is written for DuckDB over the stored tables registered as views
-under their own names; the tests compare each query with it.
+The SQL (DuckDB dialect) lives beside the query code in
+:mod:`vigil.plans.reference_sql`; the tests compare each query with it.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
-
-SQL_DIR = Path(__file__).parent / "plans" / "sql"
+from vigil.plans.reference_sql import REFERENCE_SQL
 
 
 def oracle_queries() -> dict[str, str]:
-    """Query name -> SQL text."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Query name -> SQL text, for DuckDB with the tables registered as views under their names."""
+    return dict(REFERENCE_SQL)
