@@ -238,7 +238,12 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 30) -> DataFram
 # -- distinct counts ----------------------------------------------------------
 
 def approx_distinct(df: DataFrame, cols, rsd: float = 0.01) -> DataFrame:
-    """``(feature, distinct)``: HyperLogLog++ distinct counts of several columns in one pass."""
-    one = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}") for i, c in enumerate(cols)])
-    cells = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"_d{i}").alias("distinct")) for i, c in enumerate(cols)])
-    return one.select(F.inline(cells))
+    """``(feature, distinct)``: HyperLogLog++ distinct counts of several columns in one pass.
+
+    The columns are stacked into ``(feature, value)`` rows and counted with
+    one sketch per feature, so each task keeps one small sketch per column
+    and the generated code stays that of a single sketch.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in cols])
+    return (df.select(F.inline(pairs)).groupBy("feature")
+            .agg(F.approx_count_distinct("value", rsd).alias("distinct")))
