@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Stand-in for an unquoted empty field while reading; never written by the sink.
+NULL_TOKEN = "\u0000<null>\u0000"
+
+
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a headed CSV folder or file.
 
@@ -14,7 +18,10 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     off) and malformed rows fail the read; without one the types are
     inferred, which costs an extra pass over the data.
     """
-    reader = spark.read.option("header", True).option("multiLine", False)
+    # The writer leaves NULL as an unquoted empty field and writes empty text
+    # as "".  Reading unquoted empties as a private token that then counts as
+    # NULL keeps the two apart.
+    reader = spark.read.option("header", True).option("multiLine", False).option("nullValue", NULL_TOKEN)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).option("enforceSchema", False).option("mode", "FAILFAST").csv(path)
