@@ -6,7 +6,7 @@ so a hot key costs one row per task in the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Most columns a pivot may create; the distinct values are checked first.
@@ -39,10 +39,11 @@ def class_share(df: DataFrame, key: str, name: str = "n", pct: str = "pct", deci
     """Count and percentage per key, largest first, rounded half up.
 
     The percentage is computed in decimal arithmetic so halves round the way
-    they read.  The total is a window over the aggregated rows, one per key.
+    they read.  The total is a scalar subquery over the per-key counts, so
+    no step gathers the groups into one task.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
-    total = F.sum(name).over(Window.partitionBy())
+    total = counts.agg(F.sum(name)).scalar()
     share = F.round(F.col(name).cast("decimal(38,0)") * F.lit(100) / total.cast("decimal(38,0)"), decimals)
     return (counts.withColumn(pct, share.cast("double"))
             .orderBy(F.col(name).desc(), F.col(key).asc_nulls_last()))

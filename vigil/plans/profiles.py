@@ -164,7 +164,8 @@ def training_report(clean: DataFrame) -> DataFrame:
     The clean export is cached once and every chart aggregates the cache, so
     the export is scanned and cleaned a single time.
     """
-    clean = with_total(clean).persist()
+    used = ["iyear", "imonth", "country_txt", "region_txt", "weaptype1_txt", LABEL, "nkill", "nwound"]
+    clean = with_total(clean.select(*used)).persist()
     parts = [
         _long(count_by(clean, "iyear", dropna=True), "incidents_by_year", "iyear", ["n"]),
         _long(top_k(clean, "country_txt", 10), "top_countries", "country_txt", ["n"]),
@@ -198,7 +199,7 @@ def feed_report(raw: DataFrame, scored: DataFrame) -> DataFrame:
     cells, killed and wounded box statistics, and the histogram of the
     second class's probability.
     """
-    raw = raw.persist()
+    raw = raw.select("region_txt", LABEL, *spec.MEASURES).persist()
     measures = raw_measures(raw)
     wide, values = region_attack_wide(raw)
     probs = class_probability(scored, 1).select("p").persist()
