@@ -70,7 +70,12 @@ def clean_incidents(df: DataFrame, target: str = spec.LABEL, text_cols=None) ->
     ``text_cols`` limits the filling to some string columns; by default every
     string column present is filled.
     """
-    return sanitize_measures(fill_unknown(drop_unlabeled(df, target), cols=text_cols))
+    labeled = drop_unlabeled(df, target)
+    if text_cols is None:
+        # Text counts are left to the measure cleaning, where NULL already becomes 0.
+        text_cols = [f.name for f in labeled.schema.fields
+                     if isinstance(f.dataType, T.StringType) and f.name not in spec.TEXT_MEASURES]
+    return sanitize_measures(fill_unknown(labeled, cols=text_cols))
 
 
 def has_dates(cols=spec.DATE_PARTS):

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.operators.joins import join_small
+from vigil.operators.joins import join_small, materialize
 
 GRID_POINTS = 100
 SQRT_2PI = math.sqrt(2.0 * math.pi)
@@ -81,26 +81,33 @@ def with_fences(stats: DataFrame, whisker: float = 1.5) -> DataFrame:
                 .withColumn("hi_fence", F.col("q3") + F.lit(whisker) * iqr)
 
 
+def _weights_once(df: DataFrame, key: str, value: str) -> DataFrame:
+    """The (key, value, w) table, cached so that every later step reads it, not the input."""
+    return value_weights(df, key, value).withColumn(value, F.col(value).cast("double")).persist()
+
+
 def box_stats(df: DataFrame, key: str, value: str, whisker: float = 1.5) -> DataFrame:
     """Quartiles, whiskers and outlier count of ``value`` per ``key``.
 
     Whiskers are the most extreme values within the fences (1.5 IQR beyond
     the quartiles); outliers lie strictly beyond them.  Returns
-    ``(key, n, q1, median, q3, whisker_lo, whisker_hi, n_outliers)``.
+    ``(key, n, q1, median, q3, whisker_lo, whisker_hi, n_outliers)``.  The
+    input is scanned once: quartiles, fences and tails all read the cached
+    distinct (key, value) weights.
     """
-    weights = value_weights(df, key, value).withColumn(value, F.col(value).cast("double"))
-    stats = with_fences(quartiles(weights, key, value), whisker)
+    weights = _weights_once(df, key, value)
+    stats, n_keys = materialize(with_fences(quartiles(weights, key, value), whisker))
     v = F.col(value)
     inside_lo = v >= F.col("lo_fence")
     inside_hi = v <= F.col("hi_fence")
-    joined = join_small(weights, stats.select(key, "lo_fence", "hi_fence"), on=key)
+    joined = join_small(weights, stats.select(key, "lo_fence", "hi_fence"), on=key, small_rows=n_keys)
     tails = joined.groupBy(key).agg(
         F.min(F.when(inside_lo, v)).alias("whisker_lo"),
         F.max(F.when(inside_hi, v)).alias("whisker_hi"),
         F.coalesce(F.sum(F.when(~inside_lo | ~inside_hi, F.col("w"))), F.lit(0)).cast("long").alias("n_outliers"),
     )
-    return stats.join(tails, key).select(key, F.col("n").cast("long").alias("n"), "q1", "median", "q3",
-                                         "whisker_lo", "whisker_hi", "n_outliers")
+    return join_small(tails, stats, on=key, small_rows=n_keys).select(
+        key, F.col("n").cast("long").alias("n"), "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers")
 
 
 def outlier_rows(df: DataFrame, key: str, value: str, whisker: float = 1.5) -> DataFrame:
@@ -129,15 +136,7 @@ def approx_quartiles(df: DataFrame, key: str, value: str, accuracy: int = 10_000
 
 # -- kernel densities ---------------------------------------------------------
 
-def density_grid(df: DataFrame, key: str, value: str, points: int = GRID_POINTS) -> DataFrame:
-    """Per key: n, bandwidth h = s * n^(-1/5), and the grid from min-2h to max+2h.
-
-    Keys with fewer than two values or no spread get no grid.
-    """
-    stats = (df.filter(F.col(key).isNotNull() & F.col(value).isNotNull())
-             .groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.stddev_samp(F.col(value).cast("double")).alias("s"),
-                               F.min(F.col(value).cast("double")).alias("vmin"),
-                               F.max(F.col(value).cast("double")).alias("vmax")))
+def _grid_from_stats(stats: DataFrame, key: str, points: int) -> DataFrame:
     stats = stats.filter((F.col("n") >= 2) & (F.col("s") > 0))
     h = F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
     return (stats.withColumn("bandwidth", h)
@@ -147,6 +146,30 @@ def density_grid(df: DataFrame, key: str, value: str, points: int = GRID_POINTS)
             .select(key, "n", "bandwidth", "g_lo", "g_hi", "g_step"))
 
 
+def density_grid(df: DataFrame, key: str, value: str, points: int = GRID_POINTS) -> DataFrame:
+    """Per key: n, bandwidth h = s * n^(-1/5), and the grid from min-2h to max+2h, from the rows.
+
+    Keys with fewer than two values or no spread get no grid.
+    """
+    x = F.col(value).cast("double")
+    stats = (df.filter(F.col(key).isNotNull() & F.col(value).isNotNull())
+             .groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.stddev_samp(x).alias("s"),
+                               F.min(x).alias("vmin"), F.max(x).alias("vmax")))
+    return _grid_from_stats(stats, key, points)
+
+
+def weighted_density_grid(weights: DataFrame, key: str, value: str, points: int = GRID_POINTS) -> DataFrame:
+    """As :func:`density_grid`, from (key, value, w) weights; the deviation is computed in two passes."""
+    x, w = F.col(value), F.col("w")
+    first, n_keys = materialize(weights.groupBy(key).agg(
+        F.sum(w).alias("n"), (F.sum(w * x) / F.sum(w)).alias("_mean"), F.min(x).alias("vmin"), F.max(x).alias("vmax")))
+    spread = (join_small(weights, first.select(key, "_mean"), on=key, small_rows=n_keys)
+              .groupBy(key).agg(F.sum(w * (x - F.col("_mean")) * (x - F.col("_mean"))).alias("_m2")))
+    stats = join_small(spread, first, on=key, small_rows=n_keys).withColumn(
+        "s", F.sqrt(F.col("_m2") / (F.col("n") - F.lit(1))))
+    return _grid_from_stats(stats, key, points)
+
+
 def _kernel_sum(weights: DataFrame, grid: DataFrame, key: str, value: str, points: int) -> DataFrame:
     """Evaluate the Gaussian kernel sum at every grid point.
 
@@ -168,9 +191,8 @@ def _kernel_sum(weights: DataFrame, grid: DataFrame, key: str, value: str, point
 
 def kernel_density(df: DataFrame, key: str, value: str, points: int = GRID_POINTS) -> DataFrame:
     """Exact Gaussian kernel density of ``value`` per ``key`` on a 100-point grid (violin data)."""
-    grid = density_grid(df, key, value, points)
-    weights = value_weights(df, key, value).withColumn(value, F.col(value).cast("double"))
-    return _kernel_sum(weights, grid, key, value, points)
+    weights = _weights_once(df, key, value)
+    return _kernel_sum(weights, weighted_density_grid(weights, key, value, points), key, value, points)
 
 
 def binned_kernel_density(df: DataFrame, key: str, value: str, points: int = GRID_POINTS,
