@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.session import shared_dir
+
 _POSITION_BITS = 33
 
 
@@ -29,6 +31,7 @@ def index_within_groups(df: DataFrame, group: str, order: list[Column], name: st
     )
     # The numbering depends on the task layout, so it is fixed in the shared
     # checkpoint folder before anything else reads it.
+    shared_dir(df.sparkSession)
     numbered = numbered.checkpoint(eager=True)
 
     every = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -44,15 +44,27 @@ def start_feed_ingest(stream: DataFrame, output: str, checkpoint: str, available
     return _trigger(writer, available_now, interval).start()
 
 
+def unique_requests(stream: DataFrame, copies_within: str | None = None) -> DataFrame:
+    """Drop copies of a request (double submissions) as they arrive.
+
+    By default the state keeps every request_id seen, so a copy is caught
+    however late it comes; the state lives in the checkpoint.  When copies
+    are known to arrive within ``copies_within`` (for example ``"10 days"``)
+    of each other, a watermark on ``received_at`` lets old keys expire and
+    bounds the state.
+    """
+    if copies_within:
+        return stream.withWatermark("received_at", copies_within).dropDuplicatesWithinWatermark(["request_id"])
+    return stream.dropDuplicates(["request_id"])
+
+
 def start_request_quarantine(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True,
-                             interval: str | None = None) -> StreamingQuery:
+                             interval: str | None = None, copies_within: str | None = None) -> StreamingQuery:
     """Append invalid requests, with their reasons, to the quarantine table at ``output``.
 
-    Copies of a request (double submissions) are dropped with streaming
-    state keyed by request_id, so a copy that arrives in a later file is
-    still recognized; the state lives in the checkpoint.
+    Each request counts once (see :func:`unique_requests`).
     """
-    checked = validate_requests(stream.dropDuplicates(["request_id"]), key=None)
+    checked = validate_requests(unique_requests(stream, copies_within), key=None)
     bad = checked.filter(~F.col("valid")).select("request_id", "received_at", "errors")
     writer = (bad.writeStream.format("parquet").outputMode("append")
               .option("path", output).option("checkpointLocation", checkpoint))
@@ -65,14 +77,15 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def start_request_scoring(stream: DataFrame, bundle: ModelBundle, output: str, quarantine: str, checkpoint: str,
-                          available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+                          available_now: bool = True, interval: str | None = None,
+                          copies_within: str | None = None) -> StreamingQuery:
     """Score arriving requests with a bundle loaded once; invalid ones go to ``quarantine``.
 
     Each micro-batch writes its predictions and its rejected requests to
     folders named by the batch id, so a replayed batch replaces its own
     output and a restart neither loses nor repeats rows.
     """
-    unique = stream.dropDuplicates(["request_id"])
+    unique = unique_requests(stream, copies_within)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = validate_requests(batch, key=None).persist()
