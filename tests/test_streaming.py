@@ -44,23 +44,20 @@ def test_ingest_keeps_every_labeled_row_once(spark, feed):
 
 def test_running_summaries_equal_batch(spark, feed):
     def start_all(landing, run):
-        q1 = jobs.start_top_attack_types(feed_stream(spark, landing, 1), f"{run}/top", f"{run}/ck_top")
-        q2 = jobs.start_region_attack_counts(feed_stream(spark, landing, 1), f"{run}/counts", f"{run}/ck_counts")
-        q3 = jobs.start_measure_correlations(feed_stream(spark, landing, 1), f"{run}/corr", f"{run}/ck_corr")
-        q4 = jobs.start_region_attack_pivot(feed_stream(spark, landing, 1), f"{run}/wide", f"{run}/ck_wide")
-        for q in (q1, q2, q3):
+        queries = list(jobs.start_feed_summaries(lambda: feed_stream(spark, landing, 1), run).values())
+        for q in queries[:-1]:
             q.awaitTermination()
-        return q4
+        return queries[-1]
 
     run = _two_rounds(spark, feed, start_all)
-    assert_rows_match(spark.read.parquet(f"{run}/top").select(spec.LABEL, "n").collect(),
+    assert_rows_match(spark.read.parquet(f"{run}/top_attack_types").select(spec.LABEL, "n").collect(),
                       top_k(feed, spec.LABEL, 10).collect())
-    assert_rows_match(spark.read.parquet(f"{run}/counts").collect(),
+    assert_rows_match(spark.read.parquet(f"{run}/region_attack_counts").collect(),
                       count_by(feed, ["region_txt", spec.LABEL]).collect())
-    assert_rows_match(spark.read.parquet(f"{run}/corr").select("x", "y", "r", "pairs").collect(),
+    assert_rows_match(spark.read.parquet(f"{run}/correlations").select("x", "y", "r", "pairs").collect(),
                       correlation_matrix(raw_measures(feed), list(spec.MEASURES)).collect())
     wide, values = region_attack_wide(feed)
-    assert_rows_match(jobs.read_wide_pivot(spark, f"{run}/wide").collect(),
+    assert_rows_match(jobs.read_wide_pivot(spark, f"{run}/region_attack_pivot").collect(),
                       unpivot_counts(wide, "region_txt", values, name=spec.LABEL).collect())
 
 

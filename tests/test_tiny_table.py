@@ -124,3 +124,17 @@ def test_density_grid(clean):
 def test_top_attack_types_by_casualties(clean):
     got = [tuple(r) for r in top_k(clean, "attacktype1_txt", 10, value="total_casualties", name="t").collect()]
     assert got == [("A", 109.5), ("C", 5.0), ("B", 3.0)]
+
+
+def test_label_aliasing_and_decoding(spark, clean):
+    from vigil.operators.classifier import decode_label
+    from vigil.operators.clean import alias_label
+    from vigil.operators.encode import encode_with_unknown
+
+    vocab = fit_vocabulary(clean)
+    encoded = encode_with_unknown(clean, vocab, cols=["attacktype1_txt"])
+    aliased = alias_label(encoded, actual="actual_label")
+    assert "label" in aliased.columns and "attacktype1_txt_index" not in aliased.columns
+    labels = [r["value"] for r in vocab.filter("feature = 'attacktype1_txt'").orderBy("idx").collect()]
+    decoded = decode_label(aliased.withColumn("prediction", F.col("label")), labels)
+    assert all(r["predicted_label"] == r["actual_label"] for r in decoded.collect())

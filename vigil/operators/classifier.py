@@ -91,6 +91,11 @@ def encode_and_predict(df: DataFrame, bundle: ModelBundle) -> DataFrame:
     return predict_slots(encoded, bundle)
 
 
+def decode_label(scored: DataFrame, labels, index: str = "prediction", name: str = "predicted_label") -> DataFrame:
+    """Map a class index column back to its text with the label list in class order."""
+    return scored.withColumn(name, F.element_at(F.array(*[F.lit(l) for l in labels]), F.col(index).cast("int") + 1))
+
+
 def class_probability(scored: DataFrame, index: int = 1, name: str = "p") -> DataFrame:
     """The probability of one class (by position in class order) as a column."""
     return scored.withColumn(name, F.element_at("probabilities", index + 1))

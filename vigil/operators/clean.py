@@ -91,3 +91,16 @@ def split_by_dates(df: DataFrame, cols=spec.DATE_PARTS):
     ok = has_dates(cols)
     reasons = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(f"{c}:missing")) for c in cols]))
     return df.filter(ok), df.filter(~ok).withColumn("errors", reasons)
+
+
+def alias_label(df: DataFrame, src: str = f"{spec.LABEL}_index", dst: str = "label", keep: bool = False,
+                actual: str | None = None) -> DataFrame:
+    """Rename the encoded label column to ``dst`` (keeping the original with ``keep``).
+
+    With ``actual``, also copy the label text into that column, as exports
+    of scored rows carry it next to the prediction.
+    """
+    out = df.withColumn(dst, F.col(src)) if keep else df.withColumnRenamed(src, dst)
+    if actual:
+        out = out.withColumn(actual, F.col(spec.LABEL))
+    return out

@@ -209,3 +209,23 @@ def start_serving(requests: DataFrame, incidents: DataFrame, bundle: ModelBundle
         "region_attack_counts": start_region_attack_counts(incidents, f"{run_dir}/region_attack_counts",
                                                            f"{ck}/region", available_now, interval),
     }
+
+
+def start_feed_summaries(stream_factory, run_dir: str, available_now: bool = True,
+                         interval: str | None = None) -> dict[str, StreamingQuery]:
+    """Keep top attack types, measure correlations, region counts and the wide pivot current.
+
+    ``stream_factory()`` returns a fresh incident stream for each query, so
+    each keeps its own progress under ``run_dir/checkpoints``.
+    """
+    ck = f"{run_dir}/checkpoints"
+    return {
+        "top_attack_types": start_top_attack_types(stream_factory(), f"{run_dir}/top_attack_types", f"{ck}/top",
+                                                   available_now=available_now, interval=interval),
+        "correlations": start_measure_correlations(stream_factory(), f"{run_dir}/correlations", f"{ck}/corr",
+                                                   available_now, interval),
+        "region_attack_counts": start_region_attack_counts(stream_factory(), f"{run_dir}/region_attack_counts",
+                                                           f"{ck}/region", available_now, interval),
+        "region_attack_pivot": start_region_attack_pivot(stream_factory(), f"{run_dir}/region_attack_pivot",
+                                                         f"{ck}/pivot", available_now, interval),
+    }
