@@ -50,11 +50,11 @@ def test_running_summaries_equal_batch(spark, feed):
         return queries[-1]
 
     run = _two_rounds(spark, feed, start_all)
-    assert_rows_match(spark.read.parquet(f"{run}/top_attack_types").select(spec.LABEL, "n").collect(),
+    assert_rows_match(jobs.read_current(spark, f"{run}/top_attack_types").select(spec.LABEL, "n").collect(),
                       top_k(feed, spec.LABEL, 10).collect())
-    assert_rows_match(spark.read.parquet(f"{run}/region_attack_counts").collect(),
+    assert_rows_match(jobs.read_current(spark, f"{run}/region_attack_counts").collect(),
                       count_by(feed, ["region_txt", spec.LABEL]).collect())
-    assert_rows_match(spark.read.parquet(f"{run}/correlations").select("x", "y", "r", "pairs").collect(),
+    assert_rows_match(jobs.read_current(spark, f"{run}/correlations").select("x", "y", "r", "pairs").collect(),
                       correlation_matrix(raw_measures(feed), list(spec.MEASURES)).collect())
     wide, values = region_attack_wide(feed)
     assert_rows_match(jobs.read_wide_pivot(spark, f"{run}/region_attack_pivot").collect(),
@@ -70,12 +70,13 @@ def test_request_scoring_survives_restart_and_drops_copies(spark, odd):
     landing = f"{run}/landing"
     requests.coalesce(1).write.mode("append").parquet(landing)
     for _ in range(2):
-        jobs.start_request_scoring(request_stream(spark, landing, 1), bundle, f"{run}/pred", f"{run}/bad",
-                                   f"{run}/ck").awaitTermination()
+        for query in jobs.start_request_scoring(lambda: request_stream(spark, landing, 1), bundle, f"{run}/pred",
+                                                f"{run}/bad", f"{run}/ck").values():
+            query.awaitTermination()
         copy.coalesce(1).write.mode("append").parquet(landing)
     scored, rejected = score_requests(requests, bundle)
-    got = jobs.read_batches(spark, f"{run}/pred").select("request_id", "prediction", "predicted_label", "probability")
+    got = spark.read.parquet(f"{run}/pred").select("request_id", "prediction", "predicted_label", "probability")
     assert_rows_match(got.collect(),
                       scored.select("request_id", "prediction", "predicted_label", "probability").collect())
-    assert_rows_match(jobs.read_batches(spark, f"{run}/bad").select("request_id", "errors").collect(),
+    assert_rows_match(spark.read.parquet(f"{run}/bad").select("request_id", "errors").collect(),
                       rejected.select("request_id", "errors").collect())

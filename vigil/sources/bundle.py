@@ -8,13 +8,16 @@ DataFrame, cached, because the city vocabulary grows with the data.
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigil import spec
-from vigil.sources.tables import read_parquet, read_table
+from vigil.sources.tables import read_table
 
 # More classes than this would make the scoring expressions unwieldy.
 MAX_CLASSES = 1000
@@ -45,11 +48,22 @@ class ModelBundle:
         return spark.createDataFrame(rows, spec.MODEL_COEFS)
 
     def save(self, path: str) -> None:
-        """Write the three tables under ``path``, replacing an earlier bundle there."""
+        """Save the three tables under ``path`` as a new version; a later save replaces an earlier one.
+
+        Each save appends a ``version`` partition to every table, written
+        classifier last, and loading picks the newest version that has a
+        classifier.  An earlier bundle is superseded, not deleted, so a
+        reader never sees a half-written one.
+        """
         spark = self.vocab.sparkSession
-        self.vocab.select("feature", "value", "idx").write.mode("overwrite").parquet(f"{path}/vocab")
-        self.scaler_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/scaler")
-        self.coefs_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/coefs")
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        tag = F.lit(version).alias("version")
+        (self.vocab.select("feature", "value", "idx", tag)
+         .write.mode("append").partitionBy("version").parquet(f"{path}/vocab"))
+        (self.scaler_frame(spark).select("*", tag).coalesce(1)
+         .write.mode("append").partitionBy("version").parquet(f"{path}/scaler"))
+        (self.coefs_frame(spark).select("*", tag).coalesce(1)
+         .write.mode("append").partitionBy("version").parquet(f"{path}/coefs"))
 
 
 def bundle_from_frames(vocab: DataFrame, scaler: DataFrame, coefs: DataFrame) -> ModelBundle:
@@ -83,12 +97,24 @@ def bundle_from_frames(vocab: DataFrame, scaler: DataFrame, coefs: DataFrame) ->
     )
 
 
+def _versioned(spark: SparkSession, path: str, schema):
+    return spark.read.schema(T.StructType(schema.fields + [T.StructField("version", T.StringType())])).parquet(path)
+
+
 def load_bundle(spark: SparkSession, path: str) -> ModelBundle:
-    """Restore a bundle written by :meth:`ModelBundle.save`."""
+    """Restore the newest bundle saved under ``path`` by :meth:`ModelBundle.save`."""
+    coefs = _versioned(spark, f"{path}/coefs", spec.MODEL_COEFS)
+    latest = coefs.agg(F.max("version")).collect()[0][0]
+    if latest is None:
+        raise FileNotFoundError(f"no saved bundle under {path}")
+
+    def pick(df):
+        return df.filter(F.col("version") == F.lit(latest)).drop("version")
+
     return bundle_from_frames(
-        read_parquet(spark, f"{path}/vocab", spec.MODEL_VOCAB),
-        read_parquet(spark, f"{path}/scaler", spec.MODEL_SCALER),
-        read_parquet(spark, f"{path}/coefs", spec.MODEL_COEFS),
+        pick(_versioned(spark, f"{path}/vocab", spec.MODEL_VOCAB)),
+        pick(_versioned(spark, f"{path}/scaler", spec.MODEL_SCALER)),
+        pick(coefs),
     )
 
 

@@ -7,6 +7,8 @@ a scheduled run catches up after a restart.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -71,34 +73,30 @@ def start_request_quarantine(stream: DataFrame, output: str, checkpoint: str, av
     return _trigger(writer, available_now, interval).start()
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    # One folder per batch, replaced if the batch is replayed after a failure.
-    df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
-
-
-def start_request_scoring(stream: DataFrame, bundle: ModelBundle, output: str, quarantine: str, checkpoint: str,
+def start_request_scoring(stream_factory, bundle: ModelBundle, output: str, quarantine: str, checkpoint: str,
                           available_now: bool = True, interval: str | None = None,
-                          copies_within: str | None = None) -> StreamingQuery:
+                          copies_within: str | None = None) -> dict[str, StreamingQuery]:
     """Score arriving requests with a bundle loaded once; invalid ones go to ``quarantine``.
 
-    Each micro-batch writes its predictions and its rejected requests to
-    folders named by the batch id, so a replayed batch replaces its own
-    output and a restart neither loses nor repeats rows.
+    Two queries share the bundle: one appends predictions of valid
+    requests to ``output``, the other appends rejected requests with their
+    reasons to ``quarantine``.  Both are file sinks whose logs make a
+    restart from ``checkpoint`` neither lose nor repeat rows.
+    ``stream_factory()`` returns a fresh request stream for each query.
     """
-    unique = unique_requests(stream, copies_within)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = validate_requests(batch, key=None).persist()
-        rejected = checked.filter(~F.col("valid")).select("request_id", "received_at", "channel", "errors")
-        valid = parse_requests(checked.filter(F.col("valid")).drop("valid", "errors"))
-        scored = encode_and_predict(valid, bundle).select("request_id", "received_at", "prediction",
-                                                          "predicted_label", "probability")
-        _write_batch(scored, output, batch_id)
-        _write_batch(rejected, quarantine, batch_id)
-        checked.unpersist()
-
-    writer = unique.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+    def checked():
+        return validate_requests(unique_requests(stream_factory(), copies_within), key=None)
+
+    valid = parse_requests(checked().filter(F.col("valid")).drop("valid", "errors"))
+    scored = encode_and_predict(valid, bundle).select("request_id", "received_at", "prediction",
+                                                      "predicted_label", "probability")
+    rejected = checked().filter(~F.col("valid")).select("request_id", "received_at", "channel", "errors")
+    queries = {}
+    for name, df, path in (("predictions", scored, output), ("quarantine", rejected, quarantine)):
+        writer = (df.writeStream.format("parquet").outputMode("append")
+                  .option("path", path).option("checkpointLocation", f"{checkpoint}/{name}"))
+        queries[name] = _trigger(writer, available_now, interval).start()
+    return queries
 
 
 def start_correct_prediction_export(stream: DataFrame, bundle: ModelBundle, output: str, checkpoint: str,
@@ -117,23 +115,39 @@ def _start_complete(agg: DataFrame, write_current, checkpoint: str, available_no
     """Run a complete-mode aggregation and hand each batch's full result to ``write_current``.
 
     The running state (one row per group) lives in the checkpoint, so no
-    batch rereads earlier files; the current result is rewritten whole
-    after every batch, which makes a replay harmless.
+    batch rereads earlier files.  ``write_current(df, folder)`` writes the
+    current result into a new folder named by batch and attempt, so a
+    replayed batch never touches what an earlier attempt wrote.
     """
-    writer = (agg.writeStream.outputMode("complete")
-              .foreachBatch(lambda df, batch_id: write_current(df))
-              .option("checkpointLocation", checkpoint))
+    def handle(df: DataFrame, batch_id: int) -> None:
+        write_current(df, f"batch={batch_id:012d}/attempt=a{uuid.uuid4().hex[:12]}")
+
+    writer = agg.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
+def current_version(spark: SparkSession, output: str) -> str:
+    """Folder of the newest committed result under ``output``."""
+    latest = (spark.read.parquet(output).select("batch", "attempt").distinct()
+              .orderBy(F.col("batch").desc(), F.col("attempt").desc()).limit(1).collect())
+    if not latest:
+        raise FileNotFoundError(f"no result under {output}")
+    return f"{output}/batch={latest[0]['batch']:012d}/attempt={latest[0]['attempt']}"
+
+
+def read_current(spark: SparkSession, output: str) -> DataFrame:
+    """The newest result a running summary wrote under ``output``."""
+    return spark.read.parquet(current_version(spark, output))
+
+
 def start_top_attack_types(stream: DataFrame, output: str, checkpoint: str, k: int = 10,
                            available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Keep the ``k`` most frequent attack types (NULL a group of its own) current at ``output``."""
     counts = stream.groupBy(spec.LABEL).agg(F.count(F.lit(1)).alias("n"))
 
-    def write(df: DataFrame) -> None:
+    def write(df: DataFrame, folder: str) -> None:
         (df.orderBy(F.col("n").desc(), F.col(spec.LABEL).asc_nulls_last()).limit(k)
-         .coalesce(1).write.mode("overwrite").parquet(output))
+         .coalesce(1).write.parquet(f"{output}/{folder}"))
 
     return _start_complete(counts, write, checkpoint, available_now, interval)
 
@@ -142,7 +156,7 @@ def start_region_attack_counts(stream: DataFrame, output: str, checkpoint: str,
                                available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Keep counts per (region, attack type), NULL keys included, current at ``output``."""
     counts = stream.groupBy("region_txt", spec.LABEL).agg(F.count(F.lit(1)).alias("n"))
-    return _start_complete(counts, lambda df: df.write.mode("overwrite").parquet(output),
+    return _start_complete(counts, lambda df, folder: df.write.parquet(f"{output}/{folder}"),
                            checkpoint, available_now, interval)
 
 
@@ -156,10 +170,10 @@ def start_region_attack_pivot(stream: DataFrame, output: str, checkpoint: str,
     kept = stream.filter(F.col("region_txt").isNotNull() & F.col(spec.LABEL).isNotNull())
     counts = kept.groupBy("region_txt", spec.LABEL).agg(F.count(F.lit(1)).alias("n"))
 
-    def write(df: DataFrame) -> None:
+    def write(df: DataFrame, folder: str) -> None:
         values = pivot_values(df, spec.LABEL)
         wide = df.groupBy("region_txt").pivot(spec.LABEL, values).agg(F.sum("n"))
-        wide.write.mode("overwrite").parquet(output)
+        wide.write.parquet(f"{output}/{folder}")
 
     return _start_complete(counts, write, checkpoint, available_now, interval)
 
@@ -172,43 +186,39 @@ def start_measure_correlations(stream: DataFrame, output: str, checkpoint: str,
     """
     cols = list(spec.MEASURES)
     sums = correlation_sums(raw_measures(stream), cols)
-    return _start_complete(sums, lambda df: correlations_from_sums(df, cols).write.mode("overwrite").parquet(output),
+    return _start_complete(sums, lambda df, folder: correlations_from_sums(df, cols).write.parquet(f"{output}/{folder}"),
                            checkpoint, available_now, interval)
 
 
 def read_wide_pivot(spark: SparkSession, path: str, row: str = "region_txt", name: str = spec.LABEL) -> DataFrame:
-    """The wide table written by :func:`start_region_attack_pivot`, as its non-empty cells."""
-    wide = spark.read.parquet(path)
+    """The newest wide table written by :func:`start_region_attack_pivot`, as its non-empty cells."""
+    wide = spark.read.parquet(current_version(spark, path))
     values = [c for c in wide.columns if c != row]
     return unpivot_counts(wide.select(row, *values), row, values, name=name)
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """The rows written batch by batch under ``path``, without the batch column."""
-    return spark.read.parquet(path).drop("batch")
-
-
-def start_serving(requests: DataFrame, incidents: DataFrame, bundle: ModelBundle, run_dir: str,
+def start_serving(request_factory, incident_factory, bundle: ModelBundle, run_dir: str,
                   available_now: bool = True, interval: str | None = None) -> dict[str, StreamingQuery]:
     """Serve requests: score each arriving request, and keep the incident summaries current.
 
-    Starts four queries sharing ``run_dir``: request scoring (with
-    quarantine), and over the incident stream the top attack types, the
-    measure correlations and the region by attack type counts.  Outputs:
-    ``predictions``, ``quarantine``, ``top_attack_types``, ``correlations``
-    and ``region_attack_counts`` under ``run_dir``.
+    Starts the request scoring (with quarantine) and, over the incident
+    stream, the top attack types, the measure correlations and the region
+    by attack type counts.  Outputs: ``predictions``, ``quarantine``,
+    ``top_attack_types``, ``correlations`` and ``region_attack_counts``
+    under ``run_dir``.  Each factory returns a fresh stream per query.
     """
     ck = f"{run_dir}/checkpoints"
-    return {
-        "predictions": start_request_scoring(requests, bundle, f"{run_dir}/predictions", f"{run_dir}/quarantine",
-                                             f"{ck}/predictions", available_now, interval),
-        "top_attack_types": start_top_attack_types(incidents, f"{run_dir}/top_attack_types", f"{ck}/top",
+    queries = start_request_scoring(request_factory, bundle, f"{run_dir}/predictions", f"{run_dir}/quarantine",
+                                    f"{ck}/requests", available_now, interval)
+    queries.update({
+        "top_attack_types": start_top_attack_types(incident_factory(), f"{run_dir}/top_attack_types", f"{ck}/top",
                                                    available_now=available_now, interval=interval),
-        "correlations": start_measure_correlations(incidents, f"{run_dir}/correlations", f"{ck}/corr",
+        "correlations": start_measure_correlations(incident_factory(), f"{run_dir}/correlations", f"{ck}/corr",
                                                    available_now, interval),
-        "region_attack_counts": start_region_attack_counts(incidents, f"{run_dir}/region_attack_counts",
+        "region_attack_counts": start_region_attack_counts(incident_factory(), f"{run_dir}/region_attack_counts",
                                                            f"{ck}/region", available_now, interval),
-    }
+    })
+    return queries
 
 
 def start_feed_summaries(stream_factory, run_dir: str, available_now: bool = True,
