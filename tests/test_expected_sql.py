@@ -1,10 +1,10 @@
-"""Every batch query against its reference SQL in DuckDB, on sf0.01 and on the odd tables."""
+"""Every batch query against its expected SQL in DuckDB, on sf0.01 and on the odd tables."""
 
 import pytest
 
 from tests.conftest import assert_rows_match, duck
 from vigil.plans import cleaning, features, modeling, profiles, scoring
-from vigil.plans.reference_sql import REFERENCE_SQL
+from vigil.plans.expected_sql import EXPECTED_SQL
 
 QUERIES = {
     "load_incident_export": cleaning.load_incident_export,
@@ -53,10 +53,10 @@ ORDERED = {"incidents_by_year", "incidents_by_month", "attack_type_share", "casu
 
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, request, name, dataset):
+def test_matches_expected_sql(spark, request, name, dataset):
     tables_dir = request.getfixturevalue(dataset)
     got = QUERIES[name](spark, tables_dir)
-    expected = duck(tables_dir).execute(REFERENCE_SQL[name])
+    expected = duck(tables_dir).execute(EXPECTED_SQL[name])
     exp_cols = [d[0] for d in expected.description]
     assert got.columns == exp_cols
     assert_rows_match([tuple(r) for r in got.collect()], expected.fetchall(), ordered=name in ORDERED)

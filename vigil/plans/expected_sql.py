@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""Expected SQL (DuckDB dialect) stating what each query returns.
 
 The tables are registered as views under their own names.  Shared pieces,
 such as the cleaning and the scoring with a stored bundle, are written once
@@ -267,8 +267,8 @@ STREAM_VALIDATE_REQUESTS = f"SELECT request_id, received_at, errors FROM ({CHECK
 STREAM_INGEST_FEED = (f"SELECT incident_id, received_at, batch_file, attacktype1_txt, {', '.join(CATEGORICALS)}, "
                       f"{', '.join(MEASURES)} FROM ({CLEAN_FEED})")
 
-# Query name -> reference SQL.  Stream queries equal their batch forms.
-REFERENCE_SQL = {
+# Query name -> expected SQL.  Stream queries equal their batch forms.
+EXPECTED_SQL = {
     "load_incident_export": LOAD_INCIDENT_EXPORT,
     "drop_unlabeled_incidents": DROP_UNLABELED_INCIDENTS,
     "fill_unknown_text": FILL_UNKNOWN_TEXT,

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil import spec
 from vigil.operators.classifier import encode_and_predict
 from vigil.operators.clean import clean_incidents, split_by_dates
 from vigil.sources.bundle import bundle_from_tables
