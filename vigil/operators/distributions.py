@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.operators.joins import join_small, materialize
+from vigil.operators.ranking import running_totals_within_groups
 
 GRID_POINTS = 100
 SQRT_2PI = math.sqrt(2.0 * math.pi)
@@ -68,8 +69,50 @@ def value_weights(df: DataFrame, key: str, value: str) -> DataFrame:
             .groupBy(key, value).agg(F.count(F.lit(1)).alias("w")))
 
 
+# Most distinct values one group may hand to a single task for exact quantiles.
+PERCENTILE_DISTINCT_LIMIT = 1_000_000
+
+
+def exact_quantiles(weights: DataFrame, key: str, value: str, probs=(0.25, 0.5, 0.75)) -> DataFrame:
+    """``(key, n, q0, q1, ...)``: exact quantiles from (key, value, w) with no group in one task.
+
+    Values are ranked by running weight totals across all tasks; each
+    quantile interpolates linearly between the order statistics at
+    positions floor(p(n-1)) and the next one, found by a join with one
+    small row per (key, quantile).
+    """
+    ranked = running_totals_within_groups(weights, key, [F.col(value).asc()], "w")
+    totals, n_keys = materialize(weights.groupBy(key).agg(F.sum("w").alias("n")))
+    pos = F.col("_p") * (F.col("n") - F.lit(1))
+    targets = (totals.select(key, "n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_qi", "_p"))
+               .withColumn("_i", F.floor(pos).cast("long"))
+               .withColumn("_frac", pos - F.col("_i"))
+               .withColumn("_j", F.least(F.col("_i") + 1, F.col("n") - 1)))
+    hit = join_small(ranked, targets, on=key, small_rows=n_keys * len(probs))
+    start, end = F.col("before"), F.col("before") + F.col("w")
+    at_i = (start <= F.col("_i")) & (F.col("_i") < end)
+    at_j = (start <= F.col("_j")) & (F.col("_j") < end)
+    picked = (hit.filter(at_i | at_j).groupBy(key, "_qi")
+              .agg(F.max(F.when(at_i, F.col(value))).alias("_vi"), F.max(F.when(at_j, F.col(value))).alias("_vj"),
+                   F.first("_frac").alias("_frac"), F.first("n").alias("n")))
+    q = F.col("_vi") + F.col("_frac") * (F.col("_vj") - F.col("_vi"))
+    wide = picked.groupBy(key).agg(F.first("n").alias("n"), *[
+        F.max(F.when(F.col("_qi") == i, q)).alias(f"q{i}") for i in range(len(probs))])
+    return wide
+
+
 def quartiles(weights: DataFrame, key: str, value: str) -> DataFrame:
-    """``(key, n, q1, median, q3)`` with linear interpolation between order statistics."""
+    """``(key, n, q1, median, q3)`` with linear interpolation between order statistics.
+
+    When every group has at most ``PERCENTILE_DISTINCT_LIMIT`` distinct
+    values, Spark's ``percentile`` over the weights holds one group's
+    distinct values in one task; beyond that the ranks are computed across
+    tasks with :func:`exact_quantiles`.
+    """
+    widest = weights.groupBy(key).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).collect()[0][0] or 0
+    if widest > PERCENTILE_DISTINCT_LIMIT:
+        return exact_quantiles(weights, key, value).select(
+            key, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     qs = F.percentile(F.col(value), [0.25, 0.5, 0.75], F.col("w"))
     return (weights.groupBy(key).agg(F.sum("w").alias("n"), qs.alias("_q"))
             .select(key, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from vigil.operators.joins import join_small
 from vigil.session import shared_dir
 
 _POSITION_BITS = 33
@@ -54,3 +58,43 @@ def index_within_groups(df: DataFrame, group: str, order: list[Column], name: st
         .withColumn(name, (F.col("_part_start") + F.col("_pos") - F.col("_group_start")).cast("int"))
         .drop("_part", "_pos", "_part_start", "_group_start")
     )
+
+
+def running_totals_within_groups(df: DataFrame, group: str, order: list[Column], weight: str,
+                                 name: str = "before") -> DataFrame:
+    """Add the total ``weight`` of the rows before each row within its group, under ``order``.
+
+    Works like :func:`index_within_groups` with weights: rows are
+    range-sorted across all tasks, each task sums its own rows in order
+    (Arrow batches in pandas), and small tables of per-task totals and
+    per-group starts turn the local sums into sums within the group.
+    ``order`` must make the order total within a group; weights are integers.
+    """
+    sort_keys = [F.col(group).asc()] + list(order)
+    ranged = df.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
+    schema = T.StructType(ranged.schema.fields + [T.StructField("_part", T.LongType(), False),
+                                                  T.StructField("_local", T.LongType(), False)])
+
+    def local_totals(batches):
+        part = TaskContext.get().partitionId()
+        carry = 0
+        for pdf in batches:
+            w = pdf[weight].to_numpy(dtype=np.int64)
+            ends = np.cumsum(w) + carry
+            pdf["_part"] = part
+            pdf["_local"] = ends - w
+            carry = int(ends[-1]) if len(ends) else carry
+            yield pdf
+
+    shared_dir(df.sparkSession)
+    numbered = ranged.mapInPandas(local_totals, schema).checkpoint(eager=True)
+    every = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    part_start = (numbered.groupBy("_part").agg(F.sum(weight).alias("_t"))
+                  .withColumn("_part_start", F.coalesce(F.sum("_t").over(every), F.lit(0))).drop("_t"))
+    # One row per task: a bound known before the join.
+    placed = numbered.join(F.broadcast(part_start), "_part").withColumn(
+        "_global", F.col("_part_start") + F.col("_local")).drop("_part", "_local", "_part_start")
+    group_start = placed.groupBy(group).agg(F.min("_global").alias("_group_start"))
+    return (join_small(placed, group_start, on=group)
+            .withColumn(name, (F.col("_global") - F.col("_group_start")).cast("long"))
+            .drop("_global", "_group_start"))
