@@ -61,10 +61,12 @@ def casualties_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten countries with the most clean incidents; ties by name in binary order."""
     return top_k(clean_reports(spark, tables_dir), "country_txt", 10)
 
 
 def top_weapons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten weapon types used in the most clean incidents; NULL merged into 'Unknown'."""
     return top_k(clean_reports(spark, tables_dir), "weaptype1_txt", 10)
 
 
@@ -75,23 +77,28 @@ def top_attack_types_by_casualties(spark: SparkSession, tables_dir: str) -> Data
 
 
 def casualty_box_by_attack(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box statistics of killed plus wounded per attack type over the clean export."""
     return box_stats(with_total(clean_reports(spark, tables_dir)), LABEL, "total_casualties")
 
 
 def casualty_outlier_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean incidents whose killed plus wounded lie beyond their attack type's fences."""
     rows = with_total(clean_reports(spark, tables_dir)).select("incident_id", LABEL, "total_casualties")
     return outlier_rows(rows, LABEL, "total_casualties").select("incident_id", LABEL, "total_casualties", "side")
 
 
 def approx_casualty_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles of killed plus wounded per attack type from a bounded quantile sketch."""
     return approx_quartiles(with_total(clean_reports(spark, tables_dir)), LABEL, "total_casualties")
 
 
 def casualty_density_by_weapon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violin data: exact Gaussian kernel density of killed plus wounded per weapon type."""
     return kernel_density(with_total(clean_reports(spark, tables_dir)), "weaptype1_txt", "total_casualties")
 
 
 def approx_casualty_density_by_weapon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kernel density per weapon type from binned values, for exports too large for the exact sum."""
     return binned_kernel_density(with_total(clean_reports(spark, tables_dir)), "weaptype1_txt", "total_casualties")
 
 
@@ -126,10 +133,12 @@ def measure_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def killed_box_by_attack(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box statistics of the raw killed counts per attack type over the feed, skipping missing values."""
     return box_stats(raw_measures(feed(spark, tables_dir), ["nkill"]), LABEL, "nkill")
 
 
 def wounded_box_by_attack(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box statistics of the raw wounded counts per attack type over the feed, skipping missing values."""
     return box_stats(raw_measures(feed(spark, tables_dir), ["nwound"]), LABEL, "nwound")
 
 
