@@ -44,7 +44,9 @@ def score_requests(df: DataFrame, bundle: ModelBundle, key: str | None = "reques
     ``predicted_label``, ``probability`` and ``probabilities``; ``rejected``
     keeps the invalid requests with their ``errors``.
     """
-    checked = validate_requests(df, key)
+    # Both outputs read the checked requests; caching them keeps the copy
+    # removal (a shuffle) and the checks to one pass.
+    checked = validate_requests(df, key).persist()
     rejected = checked.filter(~F.col("valid")).drop("valid")
     valid = parse_requests(checked.filter(F.col("valid")).drop("valid", "errors"))
     return encode_and_predict(valid, bundle), rejected
