@@ -50,11 +50,10 @@ def index_within_groups(df: DataFrame, group: str, order: list[Column], name: st
         .withColumn("_group_start", F.coalesce(F.sum("_n").over(groups), F.lit(0)))
         .drop("_n")
     )
-    # Both offset tables have one row per task or per group, a bound known
-    # before the join, so they are broadcast.
+    # The task offsets have one row per task, a bound known before the join,
+    # so they are broadcast; the group offsets are counted first.
     return (
-        numbered.join(F.broadcast(part_start), "_part")
-        .join(F.broadcast(group_start), group)
+        join_small(numbered.join(F.broadcast(part_start), "_part"), group_start, on=group)
         .withColumn(name, (F.col("_part_start") + F.col("_pos") - F.col("_group_start")).cast("int"))
         .drop("_part", "_pos", "_part_start", "_group_start")
     )
