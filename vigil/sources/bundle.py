@@ -38,6 +38,10 @@ class ModelBundle:
     def num_classes(self) -> int:
         return len(self.class_ids)
 
+    def release(self) -> None:
+        """Drop the cached vocabulary once the bundle is no longer used."""
+        self.vocab.unpersist()
+
     def scaler_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(
             [(i, self.slot_names[i], s) for i, s in enumerate(self.stds)], spec.MODEL_SCALER)

@@ -38,12 +38,16 @@ def check_schema(found: T.StructType, expected: T.StructType, where: str) -> Non
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet at ``path`` with an explicit schema after checking the stored one.
 
-    Only the file footers are read for the check; the scan itself uses the
-    declared schema, so no inference pass runs and column pruning still
-    reaches the reader.
+    The files are listed once, for the scan itself; the check reads the
+    footer of one listed file, so no inference pass runs and column pruning
+    still reaches the reader.  A file that lacks a column or stores another
+    type is rejected.
     """
-    check_schema(spark.read.parquet(path).schema, schema, path)
-    return spark.read.schema(schema).parquet(path)
+    df = spark.read.schema(schema).parquet(path)
+    files = df.inputFiles()
+    if files:
+        check_schema(spark.read.parquet(files[0]).schema, schema, path)
+    return df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
