@@ -80,3 +80,26 @@ def test_request_scoring_survives_restart_and_drops_copies(spark, odd):
                       scored.select("request_id", "prediction", "predicted_label", "probability").collect())
     assert_rows_match(spark.read.parquet(f"{run}/bad").select("request_id", "errors").collect(),
                       rejected.select("request_id", "errors").collect())
+
+
+def test_export_stream_equals_batch_export(spark, odd, feed):
+    from vigil.plans.scoring import EXPORT_SCHEMA, score_and_export
+    from vigil.sources.csv import csv_scan
+
+    bundle = bundle_from_tables(spark, odd)
+    run = _two_rounds(spark, feed, lambda landing, run: jobs.start_correct_prediction_export(
+        feed_stream(spark, landing, 1), bundle, f"{run}/export", f"{run}/ck"))
+    batch = new_run_dir(spark, "batch-export")
+    score_and_export(feed, bundle, batch)
+    assert_rows_match(csv_scan(spark, f"{run}/export", EXPORT_SCHEMA).collect(),
+                      csv_scan(spark, batch, EXPORT_SCHEMA).collect())
+
+
+def test_quarantine_stream_keeps_each_invalid_request_once(spark, odd):
+    requests = read_table(spark, odd, "score_requests")
+    run = _two_rounds(spark, requests, lambda landing, run: jobs.start_request_quarantine(
+        request_stream(spark, landing, 1), f"{run}/bad", f"{run}/ck"))
+    _, rejected = score_requests(requests, bundle_from_tables(spark, odd))
+    got = spark.read.parquet(f"{run}/bad").select("request_id", "received_at", "errors").collect()
+    assert_rows_match(got, rejected.select("request_id", "received_at", "errors").collect())
+    assert len({r["request_id"] for r in got}) == len(got)
