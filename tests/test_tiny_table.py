@@ -138,3 +138,9 @@ def test_label_aliasing_and_decoding(spark, clean):
     labels = [r["value"] for r in vocab.filter("feature = 'attacktype1_txt'").orderBy("idx").collect()]
     decoded = decode_label(aliased.withColumn("prediction", F.col("label")), labels)
     assert all(r["predicted_label"] == r["actual_label"] for r in decoded.collect())
+
+
+def test_project_keeps_named_columns_in_order(clean):
+    from vigil.operators.clean import project
+
+    assert project(clean, ["nwound", "incident_id"]).columns == ["nwound", "incident_id"]
