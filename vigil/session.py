@@ -34,24 +34,31 @@ def build_session(master: str | None = None, app_name: str = "vigil", shuffle_pa
     return builder.getOrCreate()
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and job outputs.
+def choose_shared_root(setting: str | None, context_dir: str | None, master: str) -> str | None:
+    """The shared folder to use, or None when a local session may make a private one.
 
-    It is read from ``spark.checkpoint.dir``.  Only a local-mode session
-    without that setting gets a private temporary folder; on a cluster an
-    unset value is an error, because a machine-local folder would not
-    survive the loss of an executor.
+    ``spark.checkpoint.dir`` wins, then a checkpoint folder already set on
+    the context.  Without either, a cluster session is an error: a
+    machine-local folder would not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+    if setting:
+        return setting
+    if context_dir:
+        return context_dir
+    if not (master or "").startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+    return None
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder the cluster names for checkpoints and job outputs (see :func:`choose_shared_root`)."""
+    context = spark.sparkContext
+    root = choose_shared_root(spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir(),
+                              context.master)
+    if root is None:
         root = tempfile.mkdtemp(prefix="vigil-")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
