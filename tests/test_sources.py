@@ -44,3 +44,15 @@ def test_records_source_keeps_text(spark):
     df = records_source(spark, [{"request_id": 1, "iyear": 1970, "city": "Berlin"}, {"request_id": 2}])
     rows = {r["request_id"]: r for r in df.collect()}
     assert rows[1]["iyear"] == "1970" and rows[1]["city"] == "Berlin" and rows[2]["iyear"] is None
+
+
+def test_csv_scan_infers_types_or_enforces_the_header(spark):
+    path = new_run_dir(spark, "csv-infer")
+    spark.createDataFrame([(1, "A", 2.5), (2, "B", None)], "id long, label string, p double") \
+        .coalesce(1).write.option("header", True).csv(path)
+    inferred = csv_scan(spark, path)
+    assert dict(inferred.dtypes) == {"id": "int", "label": "string", "p": "double"}
+    wrong = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
+                          T.StructField("p", T.DoubleType())])
+    with pytest.raises(Exception):
+        csv_scan(spark, path, wrong).collect()
