@@ -27,12 +27,10 @@ def correlation_sums(df: DataFrame, cols) -> DataFrame:
     aggs = []
     for i, j in itertools.combinations_with_replacement(range(len(cols)), 2):
         x, y = F.col(cols[i]), F.col(cols[j])
-        aggs += [
-            F.regr_count(y, x).alias(f"n_{i}_{j}"),
-            F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"),
-            F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"),
-            F.regr_syy(y, x).alias(f"syy_{i}_{j}"),
-        ]
+        aggs += [F.regr_count(y, x).alias(f"n_{i}_{j}"), F.regr_sxx(y, x).alias(f"sxx_{i}_{j}")]
+        if i != j:
+            # A column against itself needs only its count and spread.
+            aggs += [F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"), F.regr_syy(y, x).alias(f"syy_{i}_{j}")]
     return df.agg(*aggs)
 
 
@@ -45,7 +43,8 @@ def correlations_from_sums(sums: DataFrame, cols) -> DataFrame:
     cells = []
     for a, b in itertools.product(range(len(cols)), repeat=2):
         i, j = min(a, b), max(a, b)
-        sxx, syy = F.col(f"sxx_{i}_{j}"), F.col(f"syy_{i}_{j}")
+        sxx = F.col(f"sxx_{i}_{j}")
+        syy = sxx if i == j else F.col(f"syy_{i}_{j}")
         defined = (F.col(f"n_{i}_{j}") >= 2) & (sxx > 0) & (syy > 0)
         r = F.lit(1.0) if i == j else F.col(f"sxy_{i}_{j}") / F.sqrt(sxx * syy)
         cells.append(F.struct(
