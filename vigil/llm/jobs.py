@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import decontaminate, exact_dedup, packing, records, simhash, toxicity
+from vigil.llm import decontaminate, exact_dedup, language_model, licenses, packing, records, simhash, toxicity, urls
 from vigil.llm.tokens import tokenizer_spec
 from vigil.session import new_run_dir
 from vigil.sources.tables import table_path
@@ -26,6 +26,18 @@ def fold(folds: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document states."""
+    return licenses.find_licenses(table(spark, tables_dir, "documents"))
+
+
+def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url")
+    judged = urls.judge(pages, spark.createDataFrame(urls.RULES, urls.RULE_FIELDS))
+    return judged.select("row.page_id", "host", "path", "rule", "verdict")
+
+
 def encode_to_records(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode all documents into record files and report what the files hold."""
     folder = new_run_dir(spark, "records")
@@ -67,3 +79,10 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, word for word or paraphrased."""
     return decontaminate.leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a model learned from four fifths of them."""
+    scored = language_model.score(table(spark, tables_dir, "documents"), fold(5) != 1)
+    return scored.select("doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
