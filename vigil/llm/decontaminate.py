@@ -33,7 +33,7 @@ RANK = 64
 SPARE = 8  # extra random directions of the decomposition
 PASSAGE = 256  # words of a passage in the decomposition
 STEP = 16  # words; a search window is two steps long
-NEAR = 0.35  # least cosine of a candidate
+NEAR = 0.45  # least cosine of a candidate
 MIN_WORDS = 5
 ITEM_BLOCK = 20_000  # items compared in one pass over the documents
 
@@ -131,7 +131,7 @@ class Item:
     """A benchmark item's words as bit masks, for longest common subsequences with whole numbers."""
 
     def __init__(self, hashes: np.ndarray, answer: int):
-        self.words, self.answer, self.known = len(hashes), answer, np.unique(hashes)
+        self.words, self.answer = len(hashes), answer
         self.masks: dict[int, int] = {}
         for i, word in enumerate(hashes.tolist()):
             self.masks[word] = self.masks.get(word, 0) | 1 << i
@@ -140,9 +140,10 @@ class Item:
         """Shares of the item's and of its answer's words in a longest common subsequence with the region."""
         every = (1 << self.words) - 1
         state = every
-        for word in region[np.isin(region, self.known)].tolist():
-            met = state & self.masks[word]
-            state = (state + met | state - met) & every
+        for mask in map(self.masks.get, region.tolist()):
+            if mask:
+                met = state & mask
+                state = (state + met | state - met) & every
         matched = ~state & every
         return (matched.bit_count() / self.words,
                 (matched >> self.words - self.answer).bit_count() / self.answer)

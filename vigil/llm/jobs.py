@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import decontaminate, exact_dedup, language_model, licenses, packing, records, simhash, toxicity, urls
+from vigil.llm import (decontaminate, exact_dedup, language_model, licenses, packing, records, simhash,
+                       substring_dedup, toxicity, urls)
 from vigil.llm.tokens import tokenizer_spec
 from vigil.session import new_run_dir
 from vigil.sources.tables import table_path
@@ -86,3 +87,8 @@ def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = language_model.score(table(spark, tables_dir, "documents"), fold(5) != 1)
     return scored.select("doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is left without passages that earlier documents have."""
+    return substring_dedup.remove_repeats(table(spark, tables_dir, "documents"), with_text=False)
