@@ -7,6 +7,7 @@ import re
 import zlib
 from functools import lru_cache
 from itertools import islice
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,12 @@ import pyarrow as pa
 # Unicode white space; both kinds of tokenizer split or drop text there.
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]").findall
-LETTERS = re.compile(" ?[A-Za-z]+").fullmatch
-LETTERS_THEN_SIGNS = re.compile(r" ?[A-Za-z]+(?=[!-&(-/:-@\[-`{-~]+$)").match
+LATIN = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+LETTERS = re.compile(f" ?[{LATIN}]+").fullmatch
+LETTERS_THEN_SIGNS = re.compile(rf" ?[{LATIN}]+(?=[!-&(-/:-@\[-`{{-~]+\Z)").match
+# Byte-level vocabularies write a byte that has no visible Latin-1 character as the next one from U+0100 on.
+HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+VISIBLE = {b: 256 + n for n, b in enumerate(HIDDEN)}
 KEPT_CHUNKS = 1_000_000  # about 200 MB per Python process
 
 
@@ -40,7 +45,7 @@ class TextEncoder(dict):
         self.tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
         form = " Ab" if self.tokenizer.normalizer is None else self.tokenizer.normalizer.normalize_str(" Ab")
         form = "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(form))
-        self.space, self.lower = form[:-2], form.endswith("ab")
+        self.lower = form == "ab"
 
     def __missing__(self, chunk: str) -> bytes:
         ids = self.encode(chunk)
@@ -55,13 +60,14 @@ class TextEncoder(dict):
     def encode(self, chunk: str) -> bytes:
         """Ids of a chunk not met lately; plain letters go straight to the merge step, which is all they need."""
         if LETTERS(chunk):
-            word = chunk.replace(" ", self.space)
-            ids = [token.id for token in self.tokenizer.model.tokenize(word.lower() if self.lower else word)]
+            word = chunk.strip(" ").lower() if self.lower else chunk
+            word = word.encode().decode("latin-1").translate(VISIBLE)
+            ids = [token.id for token in self.tokenizer.model.tokenize(word)]
         elif split := LETTERS_THEN_SIGNS(chunk):
             return self[split[0]] + self[chunk[split.end():]]
         else:
             ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return pack(f"<{len(ids)}I", *ids)
 
     def ids(self, text: str | None, end_id: int | None = None) -> bytes:
         """All ids of a text (null: none), then ``end_id`` if given."""
