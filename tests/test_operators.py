@@ -5,6 +5,8 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ from vigil.operators.distributions import (
 )
 from vigil.operators.encode import encode_strict, encode_with_unknown, fit_vocabulary
 from vigil.operators.ranking import index_within_groups
-from vigil.operators.split import keyed_split, random_split
+from vigil.operators.split import keyed_split, random_split, train_test_split
+from vigil.operators.summaries import class_share, crosstab_counts
 from vigil import spec
 
 
@@ -66,8 +69,8 @@ def test_encoding_unseen_and_strict(spark):
     rows = spark.createDataFrame([(1, "Ax"), (2, "Unknown"), (3, "ax"), (4, "Ax ")], "id int, city string")
     got = {r["id"]: r["city_index"] for r in encode_with_unknown(rows, vocab, cols=["city"]).collect()}
     assert got == {1: 0, 2: 1, 3: 2, 4: 2}
-    with pytest.raises(Exception, match="city vocabulary: ax"):
-        encode_strict(rows.filter("id = 3"), vocab, cols=["city"]).collect()
+    with pytest.raises(Exception, match="city vocabulary: [aA]x"):
+        encode_strict(rows, vocab, cols=["city"]).limit(1)
     assert encode_strict(rows.filter("id < 3"), vocab, cols=["city"]).count() == 2
 
 
@@ -215,8 +218,33 @@ def test_distributed_exact_quantiles_match_numpy(spark):
             assert math.isclose(got[key][f"q{i}"], e, rel_tol=1e-12, abs_tol=1e-12)
 
 
-def test_box_stats_through_distributed_quantiles(spark, monkeypatch):
-    import vigil.operators.distributions as dist
+def test_rows_without_a_split_key_are_kept(spark):
+    rows = spark.createDataFrame([(None,), (1,), (2,)], "incident_id long")
+    train, test = train_test_split(rows, key="incident_id")
+    assert train.count() + test.count() == 3 and test.filter("incident_id IS NULL").count() == 1
 
-    monkeypatch.setattr(dist, "PERCENTILE_DISTINCT_LIMIT", 0)
-    test_box_stats_match_numpy(spark)
+
+def test_shares_are_rounded_once(spark):
+    rows = spark.range(2000).select(F.when(F.col("id") < 247, "a").otherwise("b").alias("k"))
+    assert {r["k"]: r["pct"] for r in class_share(rows, "k").collect()} == {"a": 12.4, "b": 87.7}
+
+
+def test_crosstab_takes_any_label(spark):
+    rows = spark.createDataFrame([("r", "A"), ("r", "a"), ("s", "a.b`"), ("s", "row"), ("t", None)], "row string, col string")
+    got = {(r[0], r[1]): r[2] for r in crosstab_counts(rows, "row", "col").collect()}
+    assert len(got) == 12 and sum(got.values()) == 4 and got["r", "A"] == 1 and got["t", "row"] == 0
+
+
+def test_equal_values_have_no_density(spark):
+    rows = spark.createDataFrame([("k", 0.1)] * 3, "k string, v double")
+    assert kernel_density(rows, "k", "v").count() == 0
+
+
+def test_new_files_reach_a_repeated_job(spark, tmp_path):
+    path = str(tmp_path / "values")
+    write = lambda name, value: pq.write_table(pa.table({"k": ["x"], "v": [value]}), f"{path}/{name}.parquet")
+    (tmp_path / "values").mkdir()
+    write("first", 1.0)
+    assert box_stats(spark.read.parquet(path), "k", "v").first()["n"] == 1
+    write("second", 2.0)
+    assert box_stats(spark.read.parquet(path), "k", "v").first()["n"] == 2

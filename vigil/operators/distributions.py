@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.operators.joins import join_small, materialize
+from vigil.operators.joins import stored
 from vigil.operators.ranking import running_totals_within_groups
 
 GRID_POINTS = 100
@@ -68,10 +68,6 @@ def value_weights(df: DataFrame, key: str, value: str) -> DataFrame:
             .groupBy(key, value).agg(F.count(F.lit(1)).alias("w")))
 
 
-# Most distinct values one group may hand to a single task for exact quantiles.
-PERCENTILE_DISTINCT_LIMIT = 1_000_000
-
-
 def exact_quantiles(weights: DataFrame, key: str, value: str, probs=(0.25, 0.5, 0.75)) -> DataFrame:
     """``(key, n, q0, q1, ...)``: exact quantiles from (key, value, w) with no group in one task.
 
@@ -81,13 +77,13 @@ def exact_quantiles(weights: DataFrame, key: str, value: str, probs=(0.25, 0.5,
     small row per (key, quantile).
     """
     ranked = running_totals_within_groups(weights, key, [F.col(value).asc()], "w")
-    totals, n_keys = materialize(weights.groupBy(key).agg(F.sum("w").alias("n")))
+    totals = stored(weights.groupBy(key).agg(F.sum("w").alias("n")))
     pos = F.col("_p") * (F.col("n") - F.lit(1))
     targets = (totals.select(key, "n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_qi", "_p"))
                .withColumn("_i", F.floor(pos).cast("long"))
                .withColumn("_frac", pos - F.col("_i"))
                .withColumn("_j", F.least(F.col("_i") + 1, F.col("n") - 1)))
-    hit = join_small(ranked, targets, on=key, small_rows=n_keys * len(probs))
+    hit = ranked.join(targets, on=key)
     start, end = F.col("before"), F.col("before") + F.col("w")
     at_i = (start <= F.col("_i")) & (F.col("_i") < end)
     at_j = (start <= F.col("_j")) & (F.col("_j") < end)
@@ -103,18 +99,10 @@ def exact_quantiles(weights: DataFrame, key: str, value: str, probs=(0.25, 0.5,
 def quartiles(weights: DataFrame, key: str, value: str) -> DataFrame:
     """``(key, n, q1, median, q3)`` with linear interpolation between order statistics.
 
-    When every group has at most ``PERCENTILE_DISTINCT_LIMIT`` distinct
-    values, Spark's ``percentile`` over the weights holds one group's
-    distinct values in one task; beyond that the ranks are computed across
-    tasks with :func:`exact_quantiles`.
+    Ranks are computed across tasks, so no group has to fit into one (see :func:`exact_quantiles`).
     """
-    widest = weights.groupBy(key).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).collect()[0][0] or 0
-    if widest > PERCENTILE_DISTINCT_LIMIT:
-        return exact_quantiles(weights, key, value).select(
-            key, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
-    qs = F.percentile(F.col(value), [0.25, 0.5, 0.75], F.col("w"))
-    return (weights.groupBy(key).agg(F.sum("w").alias("n"), qs.alias("_q"))
-            .select(key, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")))
+    return exact_quantiles(weights, key, value).select(
+        key, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
 
 
 def with_fences(stats: DataFrame, whisker: float = 1.5) -> DataFrame:
@@ -124,8 +112,8 @@ def with_fences(stats: DataFrame, whisker: float = 1.5) -> DataFrame:
 
 
 def _weights_once(df: DataFrame, key: str, value: str) -> DataFrame:
-    """The (key, value, w) table, cached so that every later step reads it, not the input."""
-    return value_weights(df, key, value).withColumn(value, F.col(value).cast("double")).persist()
+    """The (key, value, w) table, stored so that every later step reads it, not the input."""
+    return stored(value_weights(df, key, value).withColumn(value, F.col(value).cast("double")))
 
 
 def box_stats(df: DataFrame, key: str, value: str, whisker: float = 1.5) -> DataFrame:
@@ -134,31 +122,31 @@ def box_stats(df: DataFrame, key: str, value: str, whisker: float = 1.5) -> Data
     Whiskers are the most extreme values within the fences (1.5 IQR beyond
     the quartiles); outliers lie strictly beyond them.  Returns
     ``(key, n, q1, median, q3, whisker_lo, whisker_hi, n_outliers)``.  The
-    input is scanned once: quartiles, fences and tails all read the cached
+    input is scanned once: quartiles, fences and tails all read the stored
     distinct (key, value) weights.
     """
     weights = _weights_once(df, key, value)
-    stats, n_keys = materialize(with_fences(quartiles(weights, key, value), whisker))
+    stats = stored(with_fences(quartiles(weights, key, value), whisker))
     v = F.col(value)
     inside_lo = v >= F.col("lo_fence")
     inside_hi = v <= F.col("hi_fence")
-    joined = join_small(weights, stats.select(key, "lo_fence", "hi_fence"), on=key, small_rows=n_keys)
+    joined = weights.join(stats.select(key, "lo_fence", "hi_fence"), on=key)
     tails = joined.groupBy(key).agg(
         F.min(F.when(inside_lo, v)).alias("whisker_lo"),
         F.max(F.when(inside_hi, v)).alias("whisker_hi"),
         F.coalesce(F.sum(F.when(~inside_lo | ~inside_hi, F.col("w"))), F.lit(0)).cast("long").alias("n_outliers"),
     )
-    return join_small(tails, stats, on=key, small_rows=n_keys).select(
+    return tails.join(stats, on=key).select(
         key, F.col("n").cast("long").alias("n"), "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers")
 
 
 def outlier_rows(df: DataFrame, key: str, value: str, whisker: float = 1.5) -> DataFrame:
     """Rows whose value lies strictly beyond their key's fences, tagged ``side`` low or high."""
-    weights = value_weights(df, key, value).withColumn(value, F.col(value).cast("double"))
+    weights = _weights_once(df, key, value)
     fences = with_fences(quartiles(weights, key, value), whisker).select(key, "lo_fence", "hi_fence")
     v = F.col(value)
     side = F.when(v < F.col("lo_fence"), F.lit("low")).when(v > F.col("hi_fence"), F.lit("high"))
-    return (join_small(df.filter(F.col(key).isNotNull() & v.isNotNull()), fences, on=key)
+    return (df.filter(F.col(key).isNotNull() & v.isNotNull()).join(fences, on=key)
             .withColumn("side", side).filter(F.col("side").isNotNull())
             .drop("lo_fence", "hi_fence"))
 
@@ -203,12 +191,12 @@ def density_grid(df: DataFrame, key: str, value: str, points: int = GRID_POINTS)
 def weighted_density_grid(weights: DataFrame, key: str, value: str, points: int = GRID_POINTS) -> DataFrame:
     """As :func:`density_grid`, from (key, value, w) weights; the deviation is computed in two passes."""
     x, w = F.col(value), F.col("w")
-    first, n_keys = materialize(weights.groupBy(key).agg(
+    first = stored(weights.groupBy(key).agg(
         F.sum(w).alias("n"), (F.sum(w * x) / F.sum(w)).alias("_mean"), F.min(x).alias("vmin"), F.max(x).alias("vmax")))
-    spread = (join_small(weights, first.select(key, "_mean"), on=key, small_rows=n_keys)
+    spread = (weights.join(first.select(key, "_mean"), on=key)
               .groupBy(key).agg(F.sum(w * (x - F.col("_mean")) * (x - F.col("_mean"))).alias("_m2")))
-    stats = join_small(spread, first, on=key, small_rows=n_keys).withColumn(
-        "s", F.sqrt(F.col("_m2") / (F.col("n") - F.lit(1))))
+    stats = spread.join(first, on=key).withColumn(
+        "s", F.when(F.col("vmin") == F.col("vmax"), 0.0).otherwise(F.sqrt(F.col("_m2") / (F.col("n") - F.lit(1)))))
     return _grid_from_stats(stats, key, points)
 
 
@@ -221,7 +209,7 @@ def _kernel_sum(weights: DataFrame, grid: DataFrame, key: str, value: str, point
     each task before the shuffle.
     """
     point = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
-    expanded = join_small(weights, grid, on=key).select(key, value, "w", "n", "bandwidth", "g_lo", "g_hi", "g_step", point)
+    expanded = weights.join(grid, on=key).select(key, value, "w", "n", "bandwidth", "g_lo", "g_hi", "g_step", point)
     g = F.when(F.col("point") == points - 1, F.col("g_hi")).otherwise(F.col("g_lo") + F.col("point") * F.col("g_step"))
     z = (g - F.col(value)) / F.col("bandwidth")
     contrib = F.col("w") * F.exp(F.lit(-0.5) * z * z)
@@ -247,9 +235,9 @@ def binned_kernel_density(df: DataFrame, key: str, value: str, points: int = GRI
     """
     grid = density_grid(df, key, value, points)
     width = F.col("bandwidth") / F.lit(float(bins_per_bandwidth))
-    rows = join_small(df.filter(F.col(key).isNotNull() & F.col(value).isNotNull())
-                      .select(key, F.col(value).cast("double").alias(value)),
-                      grid.select(key, "bandwidth", "g_lo"), on=key)
+    rows = (df.filter(F.col(key).isNotNull() & F.col(value).isNotNull())
+            .select(key, F.col(value).cast("double").alias(value))
+            .join(grid.select(key, "bandwidth", "g_lo"), on=key))
     bin_idx = F.floor((F.col(value) - F.col("g_lo")) / width)
     binned = (rows.withColumn("_bin", bin_idx).groupBy(key, "_bin")
               .agg(F.count(F.lit(1)).alias("w"), F.first("bandwidth").alias("_h"), F.first("g_lo").alias("_lo")))

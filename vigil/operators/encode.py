@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil import spec
-from vigil.operators.joins import join_small
 from vigil.operators.ranking import index_within_groups
 
 
@@ -55,8 +54,8 @@ def encode_with_unknown(df: DataFrame, vocab: DataFrame, sizes: dict[str, int] |
     """Add ``<col>_index`` for each column; an unseen value gets the vocabulary size.
 
     'Unknown' is an ordinary entry, so fill missing text before encoding, or
-    NULL lands in the unseen bucket.  Each vocabulary is broadcast when its
-    size is within the broadcast limit and joined by shuffle otherwise.
+    NULL lands in the unseen bucket.  Spark decides by a vocabulary's size in
+    bytes whether to broadcast it.
     """
     if sizes is None:
         sizes = vocabulary_sizes(vocab)
@@ -64,30 +63,25 @@ def encode_with_unknown(df: DataFrame, vocab: DataFrame, sizes: dict[str, int] |
     for c in cols:
         name = f"{c}{suffix}"
         lookup = _lookup(vocab, c, name)
-        out = join_small(out, lookup, on=out[c] == lookup[f"_{name}_value"], how="left",
-                         small_rows=sizes.get(c, 0)).drop(f"_{name}_value")
+        out = out.join(lookup, on=out[c] == lookup[f"_{name}_value"], how="left").drop(f"_{name}_value")
         out = out.withColumn(name, F.coalesce(F.col(name), F.lit(sizes.get(c, 0))).cast("int"))
     return out
 
 
 def encode_strict(df: DataFrame, vocab: DataFrame, sizes: dict[str, int] | None = None,
                   cols=spec.CATEGORICALS, suffix: str = "_index") -> DataFrame:
-    """As :func:`encode_with_unknown`, but any value missing from the vocabulary fails the job.
+    """As :func:`encode_with_unknown`, but any value missing from the vocabulary raises ValueError.
 
-    The error names the feature and the value.
+    All distinct values are checked before any row is returned; the error
+    names a feature and value.
     """
-    if sizes is None:
-        sizes = vocabulary_sizes(vocab)
-    out = df
-    for c in cols:
-        name = f"{c}{suffix}"
-        lookup = _lookup(vocab, c, name)
-        out = join_small(out, lookup, on=out[c] == lookup[f"_{name}_value"], how="left",
-                         small_rows=sizes.get(c, 0)).drop(f"_{name}_value")
-        unseen = F.raise_error(F.concat(F.lit(f"value unknown to the {c} vocabulary: "),
-                                        F.coalesce(F.col(c), F.lit("NULL"))))
-        out = out.withColumn(name, F.when(F.col(name).isNull(), unseen).otherwise(F.col(name)).cast("int"))
-    return out
+    known = vocab.select("feature", F.col("value"))
+    seen = stack_columns(df, cols).distinct()
+    unknown = seen.join(known, (seen["feature"] == known["feature"]) & (seen["value"] == known["value"]), "left_anti")
+    for row in unknown.limit(1).collect():
+        value = "NULL" if row["value"] is None else row["value"]
+        raise ValueError(f"value unknown to the {row['feature']} vocabulary: {value}")
+    return encode_with_unknown(df, vocab, sizes, cols, suffix)
 
 
 def assemble_slots(df: DataFrame, date_parts=spec.DATE_PARTS, measures=spec.MEASURES,

@@ -1,32 +1,19 @@
-"""Joins against small tables with an explicit size check before broadcasting."""
+"""Derived tables that several later steps read."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest side, in rows, that is shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+from vigil.session import new_run_dir
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Persist a derived table and compute it once; returns it with its row count.
+def stored(df: DataFrame) -> DataFrame:
+    """Compute a derived table once and read it back from the shared folder.
 
-    Executor loss only drops cached blocks, which Spark recomputes from lineage.
+    Unlike a cached table it cannot be mistaken for a later one over the same
+    path, so a job that runs again sees files that arrived in between.  It
+    also survives the loss of an executor.
     """
-    df = df.persist()
-    return df, df.count()
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               small_rows: int | None = None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` with a side expected to be small.
-
-    The small side is broadcast only when its row count is known to be
-    within ``limit``; otherwise the join shuffles both sides on the keys and
-    adaptive execution may still switch strategy at run time.
-    """
-    if small_rows is None:
-        small, small_rows = materialize(small)
-    side = F.broadcast(small) if small_rows <= limit else small
-    return big.join(side, on=on, how=how)
+    path = new_run_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigil.operators.joins import join_small
 from vigil.session import shared_dir
 
 _POSITION_BITS = 33
@@ -53,7 +52,7 @@ def index_within_groups(df: DataFrame, group: str, order: list[Column], name: st
     # The task offsets have one row per task, a bound known before the join,
     # so they are broadcast; the group offsets are counted first.
     return (
-        join_small(numbered.join(F.broadcast(part_start), "_part"), group_start, on=group)
+        numbered.join(F.broadcast(part_start), "_part").join(group_start, on=group)
         .withColumn(name, (F.col("_part_start") + F.col("_pos") - F.col("_group_start")).cast("int"))
         .drop("_part", "_pos", "_part_start", "_group_start")
     )
@@ -94,6 +93,6 @@ def running_totals_within_groups(df: DataFrame, group: str, order: list[Column],
     placed = numbered.join(F.broadcast(part_start), "_part").withColumn(
         "_global", F.col("_part_start") + F.col("_local")).drop("_part", "_local", "_part_start")
     group_start = placed.groupBy(group).agg(F.min("_global").alias("_group_start"))
-    return (join_small(placed, group_start, on=group)
+    return (placed.join(group_start, on=group)
             .withColumn(name, (F.col("_global") - F.col("_group_start")).cast("long"))
             .drop("_global", "_group_start"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vigil import spec
 from vigil.functions.measures import clean_count_number
 from vigil.functions.requests import parse_int, request_errors
+from vigil.operators.joins import stored
 from vigil.operators.classifier import encode_and_predict
 from vigil.operators.encode import encode_with_unknown
 from vigil.sources.bundle import ModelBundle
@@ -44,9 +45,9 @@ def score_requests(df: DataFrame, bundle: ModelBundle, key: str | None = "reques
     ``predicted_label``, ``probability`` and ``probabilities``; ``rejected``
     keeps the invalid requests with their ``errors``.
     """
-    # Both outputs read the checked requests; caching them keeps the copy
+    # Both outputs read the checked requests; storing them keeps the copy
     # removal (a shuffle) and the checks to one pass.
-    checked = validate_requests(df, key).persist()
+    checked = stored(validate_requests(df, key))
     rejected = checked.filter(~F.col("valid")).drop("valid")
     valid = parse_requests(checked.filter(F.col("valid")).drop("valid", "errors"))
     return encode_and_predict(valid, bundle), rejected

@@ -9,9 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most columns a pivot may create; the distinct values are checked first.
-MAX_PIVOT_VALUES = 10_000
-
 
 def count_by(df: DataFrame, keys, name: str = "n", dropna: bool = False, sort: bool = False) -> DataFrame:
     """Rows per key combination; NULL keys form their own group unless ``dropna``."""
@@ -38,27 +35,21 @@ def top_k(df: DataFrame, key: str, k: int = 10, value: str | None = None, name:
 def class_share(df: DataFrame, key: str, name: str = "n", pct: str = "pct", decimals: int = 1) -> DataFrame:
     """Count and percentage per key, largest first, rounded half up.
 
-    The percentage is computed in decimal arithmetic so halves round the way
-    they read.  The total is a scalar subquery over the per-key counts, so
+    The percentage is one division of whole numbers, so it is rounded once.
+    The total is a scalar subquery over the per-key counts, so
     no step gathers the groups into one task.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
     total = counts.agg(F.sum(name)).scalar()
-    share = F.round(F.col(name).cast("decimal(38,0)") * F.lit(100) / total.cast("decimal(38,0)"), decimals)
-    return (counts.withColumn(pct, share.cast("double"))
+    whole = lambda c: c.cast("decimal(38,0)")
+    units = F.call_function("div", whole(F.col(name)) * F.lit(200 * 10 ** decimals) + whole(total), whole(total) * F.lit(2))
+    return (counts.withColumn(pct, units / F.lit(float(10 ** decimals)))
             .orderBy(F.col(name).desc(), F.col(key).asc_nulls_last()))
 
 
-def pivot_values(df: DataFrame, col: str, limit: int = MAX_PIVOT_VALUES) -> list:
-    """Sorted distinct non-NULL values of ``col``: the pivot's column names.
-
-    Only these names reach the driver, and only when there are at most ``limit``.
-    """
-    values = (df.select(col).filter(F.col(col).isNotNull()).distinct()
-              .orderBy(col).limit(limit + 1).collect())
-    if len(values) > limit:
-        raise ValueError(f"{col} has more than {limit} distinct values to pivot on")
-    return [r[0] for r in values]
+def pivot_values(df: DataFrame, col: str) -> list:
+    """Sorted distinct non-NULL values of ``col``: the pivot's column names."""
+    return [r[0] for r in df.select(col).filter(F.col(col).isNotNull()).distinct().orderBy(col).collect()]
 
 
 def pivot_counts(df: DataFrame, row: str, col: str, values=None, fill=None) -> DataFrame:
@@ -89,12 +80,15 @@ def unpivot_counts(wide: DataFrame, row: str, values, name: str = "value", count
 def crosstab_counts(df: DataFrame, row: str, col: str) -> DataFrame:
     """Long-form crosstab with a zero for every (row value, column value) pair without rows.
 
-    Built as a zero-filled pivot, so the full grid comes from one grouped
-    aggregation rather than from pairing every row value with every column.
+    Counts are gathered into one map per row value and read out for every
+    label, so labels never become column names and any text can be one.
     """
-    values = pivot_values(df, col)
-    wide = pivot_counts(df, row, col, values, fill=0)
-    return unpivot_counts(wide, row, values, name=col)
+    counts = df.select(F.col(row).alias("r"), F.col(col).alias("c")).groupBy("r", "c").agg(F.count(F.lit(1)).alias("n"))
+    labels = counts.agg(F.sort_array(F.collect_set("c"))).scalar()
+    cells = counts.groupBy("r").agg(F.map_from_entries(
+        F.collect_list(F.when(F.col("c").isNotNull(), F.struct("c", "n")))).alias("cells"))
+    return (cells.select("r", "cells", F.explode(labels).alias("c"))
+            .select("r", "c", F.coalesce(F.col("cells")[F.col("c")], F.lit(0)).alias("n")).toDF(row, col, "n"))
 
 
 def sums_by(df: DataFrame, key: str, cols, order_by: str | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from vigil.operators.distributions import (
     kernel_density,
     outlier_rows,
 )
+from vigil.operators.joins import stored
 from vigil.operators.summaries import (
     class_share,
     count_by,
@@ -170,11 +171,11 @@ def _cells(df: DataFrame, chart: str, key: str, series: str, value: str) -> Data
 def training_report(clean: DataFrame) -> DataFrame:
     """The data of the ten training-set charts as one long table ``(chart, key, series, position, value)``.
 
-    The clean export is cached once and every chart aggregates the cache, so
+    The clean export is stored once and every chart aggregates the stored rows, so
     the export is scanned and cleaned a single time.
     """
     used = ["iyear", "imonth", "country_txt", "region_txt", "weaptype1_txt", LABEL, "nkill", "nwound"]
-    clean = with_total(clean.select(*used)).persist()
+    clean = stored(with_total(clean.select(*used)))
     parts = [
         _long(count_by(clean, "iyear", dropna=True), "incidents_by_year", "iyear", ["n"]),
         _long(top_k(clean, "country_txt", 10), "top_countries", "country_txt", ["n"]),
@@ -208,10 +209,10 @@ def feed_report(raw: DataFrame, scored: DataFrame) -> DataFrame:
     cells, killed and wounded box statistics, and the histogram of the
     second class's probability.
     """
-    raw = raw.select("region_txt", LABEL, *spec.MEASURES).persist()
+    raw = stored(raw.select("region_txt", LABEL, *spec.MEASURES))
     measures = raw_measures(raw)
     wide, values = region_attack_wide(raw)
-    probs = class_probability(scored, 1).select("p").persist()
+    probs = stored(class_probability(scored, 1).select("p"))
     corr = correlation_matrix(measures, list(spec.MEASURES))
     parts = [
         _long(top_k(raw, LABEL, 10), "top_attack_types_raw", LABEL, ["n"]),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,8 +10,9 @@ from vigil import spec
 from vigil.operators.classifier import class_probability, correct_predictions, encode_and_predict
 from vigil.operators.clean import clean_incidents, split_by_dates
 from vigil.operators.distributions import equal_width_histogram
+from vigil.operators.joins import stored
 from vigil.operators.requests import parse_requests, rejection_counts, score_requests, unseen_counts, validate_requests
-from vigil.plans.inputs import feed, requests, scored_feed
+from vigil.plans.inputs import clean_feed, feed, requests, scored_feed
 from vigil.session import new_run_dir
 from vigil.sources.bundle import ModelBundle, bundle_from_tables
 from vigil.sources.csv import csv_scan, csv_sink
@@ -34,17 +34,18 @@ def predict_feed_probabilities(spark: SparkSession, tables_dir: str) -> DataFram
 def class_probability_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """30 equal-width bins of the second class's probability over the scored feed.
 
-    The bins need the range first, so the probabilities are cached (one
+    The bins need the range first, so the probabilities are stored (one
     double per row) and both passes read them instead of scoring twice.
     """
-    probs = class_probability(scored_feed(spark, tables_dir), 1).select("p").persist(StorageLevel.MEMORY_AND_DISK)
+    probs = stored(class_probability(scored_feed(spark, tables_dir), 1).select("p"))
     return equal_width_histogram(probs, "p", 30)
 
 
 def preview_feed_predictions(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    """The first ``n`` scored feed rows by incident id."""
-    scored = scored_feed(spark, tables_dir)
-    return (scored.select("incident_id", "prediction", "predicted_label", "probability",
+    """The first ``n`` scored feed rows by incident id; only these are scored."""
+    rows, _ = split_by_dates(clean_feed(spark, tables_dir))
+    first = rows.orderBy("incident_id").limit(n)
+    return (encode_and_predict(first, bundle_from_tables(spark, tables_dir)).select("incident_id", "prediction", "predicted_label", "probability",
                           F.col(spec.LABEL).alias("actual_label"))
             .orderBy("incident_id").limit(n))
 

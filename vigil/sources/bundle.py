@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil import spec
+from vigil.operators.joins import stored
 from vigil.sources.tables import read_table
 
 # More classes than this would make the scoring expressions unwieldy.
-MAX_CLASSES = 1000
 
 
 @dataclass
@@ -74,19 +74,19 @@ def bundle_from_frames(vocab: DataFrame, scaler: DataFrame, coefs: DataFrame) ->
     """Load a bundle from its three tables.
 
     Vocabulary copies of one (feature, value) are dropped and the vocabulary
-    is cached so that repeated scoring (and every micro-batch of a stream)
-    reads it from memory.
+    is stored so that repeated scoring (and every micro-batch of a stream)
+    reads the small table.
     """
     vocab = vocab.select("feature", "value", F.col("idx").cast("int").alias("idx")).dropDuplicates(["feature", "value"])
-    vocab = vocab.persist()
+    vocab = stored(vocab)
     sizes = {r["feature"]: r["n"] for r in vocab.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
     scaler_rows = scaler.orderBy("slot").limit(len(spec.SLOTS) + 1).collect()
     if len(scaler_rows) != len(spec.SLOTS):
         raise ValueError(f"scaler has {len(scaler_rows)} slots, expected {len(spec.SLOTS)}")
     stds = [r["std"] for r in scaler_rows]
-    coef_rows = coefs.orderBy("class_idx").limit(MAX_CLASSES + 1).collect()
-    if not coef_rows or len(coef_rows) > MAX_CLASSES:
-        raise ValueError(f"classifier has {len(coef_rows)} classes; expected 1 to {MAX_CLASSES}")
+    coef_rows = coefs.orderBy("class_idx").collect()
+    if not coef_rows:
+        raise ValueError("classifier has no classes")
     for r in coef_rows:
         if len(r["coefs"]) != len(spec.SLOTS):
             raise ValueError(f"class {r['class_idx']} has {len(r['coefs'])} coefficients")

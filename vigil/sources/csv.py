@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 
 # Stand-in for an unquoted empty field while reading; never written by the sink.
 NULL_TOKEN = "\u0000<null>\u0000"
+# Text is written as it is, outer spaces included.
+WRITE_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -21,7 +23,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     # The writer leaves NULL as an unquoted empty field and writes empty text
     # as "".  Reading unquoted empties as a private token that then counts as
     # NULL keeps the two apart.
-    reader = spark.read.option("header", True).option("multiLine", False).option("nullValue", NULL_TOKEN)
+    reader = spark.read.option("header", True).option("multiLine", True).option("nullValue", NULL_TOKEN)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).option("enforceSchema", False).option("mode", "FAILFAST").csv(path)
@@ -47,4 +49,4 @@ def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
     out = serialize_for_csv(df)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("errorifexists").option("header", True).csv(path)
+    out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)

@@ -19,6 +19,7 @@ from vigil.operators.clean import clean_incidents, raw_measures, split_by_dates
 from vigil.operators.distributions import correlation_sums, correlations_from_sums
 from vigil.operators.requests import parse_requests, validate_requests
 from vigil.operators.summaries import pivot_values, unpivot_counts
+from vigil.sources.csv import WRITE_OPTIONS
 from vigil.sources.bundle import ModelBundle
 
 # Columns of the clean incident table the ingest appends to.
@@ -106,7 +107,7 @@ def start_correct_prediction_export(stream: DataFrame, bundle: ModelBundle, outp
     scored = encode_and_predict(rows, bundle)
     hits = (scored.filter(F.col("predicted_label") == F.col(spec.LABEL))
             .select("incident_id", "predicted_label", "probability", F.col(spec.LABEL).alias("actual_label")))
-    writer = (hits.writeStream.format("csv").outputMode("append").option("header", True)
+    writer = (hits.writeStream.format("csv").outputMode("append").options(**WRITE_OPTIONS)
               .option("path", output).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
 
@@ -127,12 +128,15 @@ def _start_complete(agg: DataFrame, write_current, checkpoint: str, available_no
 
 
 def current_version(spark: SparkSession, output: str) -> str:
-    """Folder of the newest committed result under ``output``."""
-    latest = (spark.read.parquet(output).select("batch", "attempt").distinct()
-              .orderBy(F.col("batch").desc(), F.col("attempt").desc()).limit(1).collect())
-    if not latest:
-        raise FileNotFoundError(f"no result under {output}")
-    return f"{output}/batch={latest[0]['batch']:012d}/attempt={latest[0]['attempt']}"
+    """Folder of the newest complete result under ``output``; only folder names are read."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path
+    files = folder(output).getFileSystem(spark._jsc.hadoopConfiguration())
+    names = lambda path: sorted((x.getPath().getName() for x in files.listStatus(folder(path))), reverse=True)
+    for batch in names(output) if files.exists(folder(output)) else []:
+        for attempt in names(f"{output}/{batch}") if batch.startswith("batch=") else []:
+            if files.exists(folder(f"{output}/{batch}/{attempt}/_SUCCESS")):
+                return f"{output}/{batch}/{attempt}"
+    raise FileNotFoundError(f"no complete result under {output}")
 
 
 def read_current(spark: SparkSession, output: str) -> DataFrame:
