@@ -70,18 +70,59 @@ def test_request_scoring_survives_restart_and_drops_copies(spark, odd):
     landing = f"{run}/landing"
     requests.coalesce(1).write.mode("append").parquet(landing)
     for _ in range(2):
-        for query in jobs.start_request_scoring(lambda: request_stream(spark, landing, 1), bundle, f"{run}/pred",
-                                                f"{run}/bad", f"{run}/ck").values():
-            query.awaitTermination()
+        jobs.start_request_scoring(request_stream(spark, landing, 1), bundle, f"{run}/out",
+                                   f"{run}/ck").awaitTermination()
         copy.coalesce(1).write.mode("append").parquet(landing)
     scored, rejected = score_requests(requests, bundle)
-    got = spark.read.parquet(f"{run}/pred").select("request_id", "prediction", "predicted_label", "probability")
-    assert_rows_match(got.collect(),
+    assert_rows_match(jobs.read_predictions(spark, f"{run}/out").drop("received_at").collect(),
                       scored.select("request_id", "prediction", "predicted_label", "probability").collect())
-    assert_rows_match(spark.read.parquet(f"{run}/bad").select("request_id", "errors").collect(),
+    assert_rows_match(jobs.read_quarantine(spark, f"{run}/out").select("request_id", "errors").collect(),
                       rejected.select("request_id", "errors").collect())
 
 
+def test_serving_scores_requests_and_refreshes_summaries(spark, odd, feed):
+    requests = read_table(spark, odd, "score_requests")
+    bundle = bundle_from_tables(spark, odd)
+    run = new_run_dir(spark, "serving-test")
+    for part in (F.pmod(F.hash("request_id"), F.lit(2)) == 0, F.pmod(F.hash("request_id"), F.lit(2)) != 0):
+        requests.filter(part).write.mode("append").parquet(f"{run}/in/requests")
+        feed.write.mode("append").parquet(f"{run}/in/feed")
+        for query in jobs.start_serving(request_stream(spark, f"{run}/in/requests"),
+                                        lambda: feed_stream(spark, f"{run}/in/feed"), bundle, run).values():
+            query.awaitTermination()
+    twice = feed.unionByName(feed)  # the whole feed arrived in both rounds
+    scored, _ = score_requests(requests, bundle)
+    assert_rows_match(jobs.read_predictions(spark, f"{run}/requests").drop("received_at").collect(),
+                      scored.select("request_id", "prediction", "predicted_label", "probability").collect())
+    assert_rows_match(jobs.read_current(spark, f"{run}/top_attack_types").collect(), top_k(twice, spec.LABEL).collect())
+    assert_rows_match(jobs.read_current(spark, f"{run}/region_attack_counts").collect(),
+                      count_by(twice, ["region_txt", spec.LABEL]).collect())
+    assert_rows_match(jobs.read_current(spark, f"{run}/correlations").select("x", "y", "r", "pairs").collect(),
+                      correlation_matrix(raw_measures(twice), list(spec.MEASURES)).collect())
+
+
+def test_wide_table_takes_labels_that_clash_as_column_names(spark, feed):
+    labels = ["Raid", "raid", "RAID", "a.b", "x`y", "region_txt", ""]  # made up for the test
+    rows = feed.limit(50).filter(F.col("region_txt").isNotNull()).withColumn(spec.LABEL, F.explode(F.lit(labels)))
+    run = new_run_dir(spark, "clash-test")
+    rows.write.parquet(f"{run}/in")
+    jobs.start_region_attack_pivot(feed_stream(spark, f"{run}/in"), f"{run}/out", f"{run}/ck").awaitTermination()
+    stored = spark.read.parquet(f"{run}/in")
+    assert_rows_match(jobs.read_wide_pivot(spark, f"{run}/out").collect(),
+                      count_by(stored, ["region_txt", spec.LABEL]).collect())
+
+
+def test_unfinished_summary_is_not_read(spark, feed):
+    run = new_run_dir(spark, "unfinished-test")
+    feed.write.parquet(f"{run}/in")
+    jobs.start_top_attack_types(feed_stream(spark, f"{run}/in"), f"{run}/out", f"{run}/ck").awaitTermination()
+    expected = jobs.read_current(spark, f"{run}/out").collect()
+    left = f"{run}/out/batch=999999999999/attempt=azzz"
+    (feed.select(spec.LABEL, F.lit(0).cast("long").alias("n")).limit(1).write
+     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(left))
+    assert jobs.read_current(spark, f"{run}/out").collect() == expected
+
+
 def test_export_stream_equals_batch_export(spark, odd, feed):
     from vigil.plans.scoring import EXPORT_SCHEMA, score_and_export
     from vigil.sources.csv import csv_scan

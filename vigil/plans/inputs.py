@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vigil.operators.classifier import encode_and_predict
 from vigil.operators.clean import clean_incidents, split_by_dates
-from vigil.sources.bundle import bundle_from_tables
+from vigil.sources.bundle import ModelBundle, bundle_from_tables, load_bundle
 from vigil.sources.tables import read_table
 
 
@@ -32,9 +32,14 @@ def clean_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_incidents(feed(spark, tables_dir))
 
 
-def scored_feed(spark: SparkSession, tables_dir: str, bundle=None) -> DataFrame:
-    """Clean feed rows with complete dates, scored with the stored bundle."""
-    bundle = bundle or bundle_from_tables(spark, tables_dir)
+def model(spark: SparkSession, tables_dir: str, bundle_path: str | None = None) -> ModelBundle:
+    """The model that training saved at ``bundle_path``, or else the one stored as tables."""
+    return load_bundle(spark, bundle_path) if bundle_path else bundle_from_tables(spark, tables_dir)
+
+
+def scored_feed(spark: SparkSession, tables_dir: str, bundle_path: str | None = None) -> DataFrame:
+    """Clean feed rows with complete dates, scored with :func:`model`."""
+    bundle = model(spark, tables_dir, bundle_path)
     rows, _ = split_by_dates(clean_feed(spark, tables_dir))
     return encode_and_predict(rows, bundle)
 

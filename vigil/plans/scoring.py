@@ -1,4 +1,8 @@
-"""Scoring jobs: the labeled feed, form requests and the exported hits."""
+"""Scoring jobs: the labeled feed, form requests and the exported hits.
+
+Each job scores with the model stored as tables, or with the one that training
+saved at ``bundle_path``.
+"""
 
 from __future__ import annotations
 
@@ -12,9 +16,9 @@ from vigil.operators.clean import clean_incidents, split_by_dates
 from vigil.operators.distributions import equal_width_histogram
 from vigil.operators.joins import stored
 from vigil.operators.requests import parse_requests, rejection_counts, score_requests, unseen_counts, validate_requests
-from vigil.plans.inputs import clean_feed, feed, requests, scored_feed
+from vigil.plans.inputs import clean_feed, feed, model, requests, scored_feed
 from vigil.session import new_run_dir
-from vigil.sources.bundle import ModelBundle, bundle_from_tables
+from vigil.sources.bundle import ModelBundle
 from vigil.sources.csv import csv_scan, csv_sink
 
 # Columns of an export of correct predictions.
@@ -26,27 +30,29 @@ EXPORT_SCHEMA = T.StructType([
 ])
 
 
-def predict_feed_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+def predict_feed_probabilities(spark: SparkSession, tables_dir: str, bundle_path: str | None = None) -> DataFrame:
     """Every clean feed row scored with the stored bundle: class, label and all probabilities."""
-    return scored_feed(spark, tables_dir).select("incident_id", "prediction", "predicted_label", "probabilities")
+    return scored_feed(spark, tables_dir, bundle_path).select("incident_id", "prediction", "predicted_label", "probabilities")
 
 
-def class_probability_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+def class_probability_histogram(spark: SparkSession, tables_dir: str, bundle_path: str | None = None) -> DataFrame:
     """30 equal-width bins of the second class's probability over the scored feed.
 
     The bins need the range first, so the probabilities are stored (one
     double per row) and both passes read them instead of scoring twice.
     """
-    probs = stored(class_probability(scored_feed(spark, tables_dir), 1).select("p"))
+    probs = stored(class_probability(scored_feed(spark, tables_dir, bundle_path), 1).select("p"))
     return equal_width_histogram(probs, "p", 30)
 
 
-def preview_feed_predictions(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+def preview_feed_predictions(spark: SparkSession, tables_dir: str, n: int = 20,
+                             bundle_path: str | None = None) -> DataFrame:
     """The first ``n`` scored feed rows by incident id; only these are scored."""
     rows, _ = split_by_dates(clean_feed(spark, tables_dir))
     first = rows.orderBy("incident_id").limit(n)
-    return (encode_and_predict(first, bundle_from_tables(spark, tables_dir)).select("incident_id", "prediction", "predicted_label", "probability",
-                          F.col(spec.LABEL).alias("actual_label"))
+    return (encode_and_predict(first, model(spark, tables_dir, bundle_path))
+            .select("incident_id", "prediction", "predicted_label", "probability",
+                    F.col(spec.LABEL).alias("actual_label"))
             .orderBy("incident_id").limit(n))
 
 
@@ -61,10 +67,10 @@ def score_and_export(raw: DataFrame, bundle: ModelBundle, path: str) -> None:
     csv_sink(hits, path)
 
 
-def export_correct_feed_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_correct_feed_predictions(spark: SparkSession, tables_dir: str, bundle_path: str | None = None) -> DataFrame:
     """Export the feed rows the stored bundle gets right, and return the export as read back."""
     path = new_run_dir(spark, "correct_predictions")
-    score_and_export(feed(spark, tables_dir), bundle_from_tables(spark, tables_dir), path)
+    score_and_export(feed(spark, tables_dir), model(spark, tables_dir, bundle_path), path)
     return csv_scan(spark, path, EXPORT_SCHEMA)
 
 
@@ -78,16 +84,16 @@ def request_rejection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejection_counts(validate_requests(requests(spark, tables_dir)))
 
 
-def unseen_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unseen_value_counts(spark: SparkSession, tables_dir: str, bundle_path: str | None = None) -> DataFrame:
     """Per categorical field, valid requests whose value the stored vocabulary has not seen."""
     checked = validate_requests(requests(spark, tables_dir))
     valid = parse_requests(checked.filter(F.col("valid")))
-    return unseen_counts(valid, bundle_from_tables(spark, tables_dir))
+    return unseen_counts(valid, model(spark, tables_dir, bundle_path))
 
 
-def score_request_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_request_table(spark: SparkSession, tables_dir: str, bundle_path: str | None = None) -> DataFrame:
     """Predicted attack type per valid request; invalid ones go to a quarantine table first."""
-    bundle = bundle_from_tables(spark, tables_dir)
+    bundle = model(spark, tables_dir, bundle_path)
     scored, rejected = score_requests(requests(spark, tables_dir), bundle)
     quarantine = new_run_dir(spark, "request_quarantine")
     rejected.select("request_id", "received_at", "channel", "errors").write.mode("errorifexists").parquet(quarantine)

@@ -3,7 +3,7 @@
 A bundle folder holds ``vocab``, ``scaler`` and ``coefs`` as Parquet.  The
 scaler and classifier are small by construction (16 slots, one row per
 class) and are held on the driver once loaded; the vocabularies stay a
-DataFrame, cached, because the city vocabulary grows with the data.
+DataFrame, because the city vocabulary grows with the data.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ from vigil import spec
 from vigil.operators.joins import stored
 from vigil.sources.tables import read_table
 
-# More classes than this would make the scoring expressions unwieldy.
-
 
 @dataclass
 class ModelBundle:
@@ -38,10 +36,6 @@ class ModelBundle:
     def num_classes(self) -> int:
         return len(self.class_ids)
 
-    def release(self) -> None:
-        """Drop the cached vocabulary once the bundle is no longer used."""
-        self.vocab.unpersist()
-
     def scaler_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(
             [(i, self.slot_names[i], s) for i, s in enumerate(self.stds)], spec.MODEL_SCALER)

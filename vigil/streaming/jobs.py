@@ -74,30 +74,37 @@ def start_request_quarantine(stream: DataFrame, output: str, checkpoint: str, av
     return _trigger(writer, available_now, interval).start()
 
 
-def start_request_scoring(stream_factory, bundle: ModelBundle, output: str, quarantine: str, checkpoint: str,
+def start_request_scoring(stream: DataFrame, bundle: ModelBundle, output: str, checkpoint: str,
                           available_now: bool = True, interval: str | None = None,
-                          copies_within: str | None = None) -> dict[str, StreamingQuery]:
-    """Score arriving requests with a bundle loaded once; invalid ones go to ``quarantine``.
-
-    Two queries share the bundle: one appends predictions of valid
-    requests to ``output``, the other appends rejected requests with their
-    reasons to ``quarantine``.  Both are file sinks whose logs make a
-    restart from ``checkpoint`` neither lose nor repeat rows.
-    ``stream_factory()`` returns a fresh request stream for each query.
+                          copies_within: str | None = None) -> StreamingQuery:
+    """Check each arriving request once and score the valid ones with a bundle loaded once.
+
+    The table at ``output`` has a partition of scored requests and one of
+    rejected requests with their reasons; read them with
+    :func:`read_predictions` and :func:`read_quarantine`.  One query feeds
+    both, so the request ids seen so far are kept once.  The file sink's log
+    makes a restart from ``checkpoint`` neither lose nor repeat rows.
     """
-    def checked():
-        return validate_requests(unique_requests(stream_factory(), copies_within), key=None)
-
-    valid = parse_requests(checked().filter(F.col("valid")).drop("valid", "errors"))
-    scored = encode_and_predict(valid, bundle).select("request_id", "received_at", "prediction",
-                                                      "predicted_label", "probability")
-    rejected = checked().filter(~F.col("valid")).select("request_id", "received_at", "channel", "errors")
-    queries = {}
-    for name, df, path in (("predictions", scored, output), ("quarantine", rejected, quarantine)):
-        writer = (df.writeStream.format("parquet").outputMode("append")
-                  .option("path", path).option("checkpointLocation", f"{checkpoint}/{name}"))
-        queries[name] = _trigger(writer, available_now, interval).start()
-    return queries
+    checked = validate_requests(unique_requests(stream, copies_within), key=None)
+    scored = encode_and_predict(parse_requests(checked), bundle)
+    result = [F.when(F.col("valid"), F.col(c)).alias(c) for c in ("prediction", "predicted_label", "probability")]
+    rows = scored.select("request_id", "received_at", "channel", "errors", *result,
+                         F.when(F.col("valid"), "scored").otherwise("rejected").alias("outcome"))
+    writer = (rows.writeStream.format("parquet").outputMode("append").partitionBy("outcome")
+              .option("path", output).option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_predictions(spark: SparkSession, output: str) -> DataFrame:
+    """The valid requests that :func:`start_request_scoring` has scored."""
+    return (spark.read.parquet(output).filter(F.col("outcome") == "scored")
+            .select("request_id", "received_at", "prediction", "predicted_label", "probability"))
+
+
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """The requests that :func:`start_request_scoring` has rejected, with their reasons."""
+    return (spark.read.parquet(output).filter(F.col("outcome") == "rejected")
+            .select("request_id", "received_at", "channel", "errors"))
 
 
 def start_correct_prediction_export(stream: DataFrame, bundle: ModelBundle, output: str, checkpoint: str,
@@ -164,20 +171,38 @@ def start_region_attack_counts(stream: DataFrame, output: str, checkpoint: str,
                            checkpoint, available_now, interval)
 
 
+def distinct_names(labels: list[str], *taken: str) -> list[str]:
+    """A column name for each label; names differ in more than case, from each other and from ``taken``."""
+    used, names = {name.lower() for name in taken}, []
+    for label in labels:
+        name, number = label or "(empty)", 1
+        while name.lower() in used:
+            number += 1
+            name = f"{label} ({number})"
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
 def start_region_attack_pivot(stream: DataFrame, output: str, checkpoint: str,
                               available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Rewrite the wide region by attack type table at ``output`` after each batch.
 
     Streaming aggregations cannot pivot, so the running counts are kept in
     long form and each batch's current counts (one row per cell) are pivoted.
+    A column is named after its attack type, with a number added where names
+    would otherwise clash; the exact text is in the column's metadata.
     """
     kept = stream.filter(F.col("region_txt").isNotNull() & F.col(spec.LABEL).isNotNull())
     counts = kept.groupBy("region_txt", spec.LABEL).agg(F.count(F.lit(1)).alias("n"))
 
     def write(df: DataFrame, folder: str) -> None:
-        values = pivot_values(df, spec.LABEL)
-        wide = df.groupBy("region_txt").pivot(spec.LABEL, values).agg(F.sum("n"))
-        wide.write.parquet(f"{output}/{folder}")
+        labels = pivot_values(df, spec.LABEL)
+        wide = df.groupBy("region_txt").pivot(spec.LABEL, labels).agg(F.sum("n"))
+        cells = [F.col(f"_{i}").alias(name, metadata={"label": label})
+                 for i, (label, name) in enumerate(zip(labels, distinct_names(labels, "region_txt")))]
+        (wide.toDF("region_txt", *[f"_{i}" for i in range(len(labels))]).select("region_txt", *cells)
+         .write.parquet(f"{output}/{folder}"))
 
     return _start_complete(counts, write, checkpoint, available_now, interval)
 
@@ -197,23 +222,22 @@ def start_measure_correlations(stream: DataFrame, output: str, checkpoint: str,
 def read_wide_pivot(spark: SparkSession, path: str, row: str = "region_txt", name: str = spec.LABEL) -> DataFrame:
     """The newest wide table written by :func:`start_region_attack_pivot`, as its non-empty cells."""
     wide = spark.read.parquet(current_version(spark, path))
-    values = [c for c in wide.columns if c != row]
-    return unpivot_counts(wide.select(row, *values), row, values, name=name)
+    return unpivot_counts(wide, row, [f.metadata["label"] for f in wide.schema.fields if f.name != row], name=name)
 
 
-def start_serving(request_factory, incident_factory, bundle: ModelBundle, run_dir: str,
+def start_serving(requests: DataFrame, incident_factory, bundle: ModelBundle, run_dir: str,
                   available_now: bool = True, interval: str | None = None) -> dict[str, StreamingQuery]:
     """Serve requests: score each arriving request, and keep the incident summaries current.
 
     Starts the request scoring (with quarantine) and, over the incident
     stream, the top attack types, the measure correlations and the region
-    by attack type counts.  Outputs: ``predictions``, ``quarantine``,
-    ``top_attack_types``, ``correlations`` and ``region_attack_counts``
-    under ``run_dir``.  Each factory returns a fresh stream per query.
+    by attack type counts.  Outputs: ``requests``, ``top_attack_types``,
+    ``correlations`` and ``region_attack_counts`` under ``run_dir``.
+    ``incident_factory()`` returns a fresh stream for each summary.
     """
     ck = f"{run_dir}/checkpoints"
-    queries = start_request_scoring(request_factory, bundle, f"{run_dir}/predictions", f"{run_dir}/quarantine",
-                                    f"{ck}/requests", available_now, interval)
+    queries = {"requests": start_request_scoring(requests, bundle, f"{run_dir}/requests", f"{ck}/requests",
+                                                 available_now, interval)}
     queries.update({
         "top_attack_types": start_top_attack_types(incident_factory(), f"{run_dir}/top_attack_types", f"{ck}/top",
                                                    available_now=available_now, interval=interval),
