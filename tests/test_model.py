@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from vigil import spec
 from vigil.operators.classifier import classifier_weights, predict_slots
 from vigil.operators.encode import slot_columns
-from vigil.plans.modeling import train_classifier
+from vigil.operators.requests import score_requests
+from vigil.plans.inputs import requests
+from vigil.plans.modeling import train_attack_classifier, train_classifier
+from vigil.plans.scoring import score_request_table
 from vigil.session import new_run_dir
 from vigil.sources.bundle import ModelBundle, load_bundle
 
@@ -84,3 +87,22 @@ def test_training_job_beats_the_majority_class(spark, fit_on):
     reloaded.save(path + "-copy")
     reloaded.save(path + "-copy")
     assert load_bundle(spark, path + "-copy").labels == result.bundle.labels
+
+
+def test_training_without_incident_ids_splits_at_random(spark):
+    result = train_classifier(_incidents(spark).drop("incident_id"), split="random")
+    assert result.train_rows + result.test_rows == sum(1 for i in range(3000) if i % 97 and i % 50)
+    assert 0.75 < result.train_rows / (result.train_rows + result.test_rows) < 0.85
+    assert result.accuracy > result.majority_share
+
+
+def test_scoring_uses_the_model_that_training_saved_last(spark, sf001):
+    path = new_run_dir(spark, "trained")
+    first = train_classifier(_incidents(spark, seed=4), bundle_path=path, evaluate=False).bundle
+    assert {r["predicted_label"] for r in score_request_table(spark, sf001, path).collect()} <= set(first.labels)
+    train_attack_classifier(spark, sf001, path).collect()
+    bundle = load_bundle(spark, path)
+    assert len(bundle.labels) > len(first.labels)
+    expected, _ = score_requests(requests(spark, sf001), bundle)
+    got = score_request_table(spark, sf001, path)
+    assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())

@@ -17,6 +17,17 @@ def test_declared_schema_is_checked(spark):
         read_parquet(spark, path, spec.INCIDENT_REPORTS)
 
 
+@pytest.mark.parametrize("bad_first", [True, False])
+def test_every_file_must_have_the_declared_columns(spark, sf001, bad_first):
+    path = new_run_dir(spark, "mixed-table")
+    good = read_table(spark, sf001, "incident_feed").limit(5)
+    parts = [good.drop("nkill"), good] if bad_first else [good, good.drop("nkill")]
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="missing column nkill"):
+        read_parquet(spark, path, spec.INCIDENT_FEED)
+
+
 def test_reads_tables_with_declared_types(spark, sf001):
     df = read_table(spark, sf001, "incident_reports")
     assert df.schema == spec.INCIDENT_REPORTS

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -35,18 +40,38 @@ def check_schema(found: T.StructType, expected: T.StructType, where: str) -> Non
         raise SchemaMismatch(f"{where}: " + "; ".join(problems))
 
 
+def missing_columns(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """(path, missing) for every file that lacks some of ``columns``; tasks read the footers.
+
+    Spark reads a column that a file lacks as NULL, without an error.
+    """
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.column(0).to_pylist():
+                store, name = FileSystem.from_uri(file)
+                stored = set(pq.read_schema(name, filesystem=store).names)
+                missing = [c for c in columns if c not in stored]
+                if missing:
+                    yield pa.RecordBatch.from_pydict({"path": [file], "missing": [", ".join(missing)]})
+
+    files = spark.read.format("binaryFile").load(path).select("path")
+    return files.mapInArrow(look, "path string, missing string")
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet at ``path`` with an explicit schema after checking the stored one.
 
-    The files are listed once, for the scan itself; the check reads the
-    footer of one listed file, so no inference pass runs and column pruning
-    still reaches the reader.  A file that lacks a column or stores another
-    type is rejected.
+    Columns and types are checked on one file, and columns on all others, so
+    no inference pass runs and column pruning still reaches the reader.  A
+    later file that stores another type fails when it is scanned.
     """
     df = spark.read.schema(schema).parquet(path)
     files = df.inputFiles()
     if files:
         check_schema(spark.read.parquet(files[0]).schema, schema, path)
+    if len(files) > 1:
+        for row in missing_columns(spark, path, schema.names).limit(1).collect():
+            raise SchemaMismatch(f"{row['path']}: missing column {row['missing']}")
     return df
 
 
