@@ -216,10 +216,11 @@ def near_links(values: DataFrame, distance: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, width: int, distance: int, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
-    """One row per input row: doc_id, text_hash, fingerprint and component_id.
+    """One row per input row: doc_id, text_hash, fingerprint, component_id and root.
 
     Rows are linked when their fingerprints differ in at most ``distance`` bits,
-    and component_id is the smallest doc_id that links reach.
+    and component_id is the smallest doc_id that links reach.  Ids may be null or
+    repeat, so only root, a fingerprint of the component, tells components apart.
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "fingerprints")
     fingerprints(docs, width, doc_id, text).write.parquet(f"{folder}/rows")
@@ -231,10 +232,11 @@ def near_duplicates(docs: DataFrame, width: int, distance: int, doc_id: str = "d
     found = components(near_links(deal_out(look_up_values(distinct, plan)), distance))
     linked = distinct.join(found, distinct["fingerprint"] == found["node"])
     classes = linked.groupBy("root").agg(F.min("least").alias("component_id"))
-    known = linked.join(classes, "root").select("fingerprint", "component_id")
+    known = linked.join(classes, "root").select("fingerprint", "component_id", "root")
     named = distinct.join(known, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "least").alias("component_id"))
-    return rows.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+        "fingerprint", F.coalesce("component_id", "least").alias("component_id"),
+        F.coalesce("root", "fingerprint").alias("root"))
+    return rows.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id", "root")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int, distance: int, doc_id: str = "doc_id",
@@ -245,10 +247,9 @@ def drop_near_duplicates(docs: DataFrame, width: int, distance: int, doc_id: str
     both id and text stay or go together; remove exact copies first.
     """
     rows = near_duplicates(docs, width, distance, doc_id, text)
-    member = F.struct("doc_id", "text_hash")
-    classes = rows.groupBy("component_id").agg(F.min(member).alias("first"), F.count("*").alias("members"))
-    gone = (rows.join(classes.filter("members > 1"), rows["component_id"].eqNullSafe(classes["component_id"]))
-            .filter(~member.eqNullSafe(F.col("first"))).select(F.col("doc_id").alias("gone_id"),
-                                                              F.col("text_hash").alias("gone_hash")).distinct())
+    member = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    classes = rows.groupBy("root").agg(F.min(member).alias("first"), F.count("*").alias("members"))
+    gone = (rows.join(classes.filter("members > 1"), "root").filter(~member.eqNullSafe(F.col("first")))
+            .select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash")).distinct())
     hashed = F.xxhash64(docs[text]) == gone["gone_hash"]
     return docs.join(gone, hashed & docs[doc_id].eqNullSafe(gone["gone_id"]), "left_anti")
