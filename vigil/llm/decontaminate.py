@@ -212,6 +212,12 @@ def search(items: pa.Table, space: np.ndarray, least: float, least_answer: float
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The input without the documents that hold a benchmark item; rows without an id stay."""
-    found = leaks(docs, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(found, docs["doc_id"] == found["leaked_id"], "left_anti")
+    """The input without the documents that hold a benchmark item.
+
+    Ids may be null or repeat, so a document is known by its id and its text's hash.
+    """
+    known = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text")
+    found = leaks(known, benchmark).select(F.col("doc_id.doc_id").alias("leaked_id"),
+                                           F.col("doc_id.text_hash").alias("leaked_hash")).distinct()
+    hashed = F.xxhash64(docs["text"]) == found["leaked_hash"]
+    return docs.join(found, hashed & docs["doc_id"].eqNullSafe(found["leaked_id"]), "left_anti")
