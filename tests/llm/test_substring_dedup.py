@@ -4,7 +4,9 @@ import hashlib
 import random
 import re
 
-from vigil.llm.substring_dedup import WINDOW, remove_repeats
+import numpy as np
+
+from vigil.llm.substring_dedup import LAST, PIECE, WINDOW, remove_repeats, reply_owners
 
 
 def plain(rows):
@@ -44,3 +46,11 @@ def test_equals_plain_search(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
     assert remove_repeats(spark.read.parquet(str(tmp_path / "docs"))).count() == 0
+
+
+def test_different_pieces_with_one_key_stay_apart():
+    pieces = np.zeros(4, PIECE)
+    pieces["doc"], pieces["windows"] = [4, 9, 6, 3], 1
+    pieces["words"][:, :WINDOW] = np.arange(WINDOW) + np.array([[100], [200], [100], [300]])
+    answers, _ = reply_owners(np.zeros(4, np.int64), pieces, np.arange(4))
+    assert answers["doc"][:, 0].tolist() == [4, 9, 4, 3] and (answers["doc"][:, 1:] == LAST).all()

@@ -56,7 +56,7 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBa
 
 
 def ask(number: int, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """One block's sorted, distinct 64-bit keys, each with its row of ``values``."""
+    """One block's sorted 64-bit keys, each with its row of ``values``."""
     at = np.searchsorted(keys, np.arange(1 << RANGE_BITS, dtype=np.uint64) << np.uint64(64 - RANGE_BITS))
     cuts = np.append(at, len(keys))
     short = np.ascontiguousarray((keys << np.uint64(RANGE_BITS)).astype(">u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])

@@ -60,7 +60,7 @@ class Pieces:
         return keys, place, np.minimum(count, 2).astype("u1")
 
     def shared(self, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """For anchors met elsewhere too: piece numbers, their distinct keys, each piece's key, the distinct pieces."""
+        """For anchors met elsewhere too: piece numbers, sorted keys of the distinct pieces, which one each is, and these."""
         piece = np.flatnonzero(answers[self.anchors()[1]])
         at = self.start[piece, None] + np.arange(PIECE["words"].shape[0])
         inside = at < (self.start + self.windows + WINDOW - 1)[piece, None]
@@ -69,11 +69,27 @@ class Pieces:
         for column in words.T:
             content = mix(content + column)
         key = self.anchor[piece] >> np.uint64(32) << np.uint64(32) | content >> np.uint64(32)
-        keys, first, of = np.unique(key, return_index=True, return_inverse=True)
-        out = np.zeros(len(keys), PIECE)
-        out["words"], out["windows"], out["doc"] = words[first], self.windows[piece][first], LAST
-        np.minimum.at(out["doc"], of, self.doc[piece])
-        return piece, keys, of, out
+        every = np.zeros(len(piece), PIECE)
+        every["words"], every["windows"], every["doc"] = words, self.windows[piece], self.doc[piece]
+        first, of, out = distinct(key, every)
+        return piece, key[first], of, out
+
+
+def distinct(key: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first, of, kinds): pieces with the same words once, in order of their keys, with the smallest id of each.
+
+    Equal pieces have equal keys.  Different ones that share a key stay apart; they
+    may leave a kind listed twice, which costs space only.
+    """
+    order = np.argsort(key, kind="stable")
+    words, windows, sorted_key = pieces["words"][order], pieces["windows"][order], key[order]
+    differ = (sorted_key[1:] != sorted_key[:-1]) | (windows[1:] != windows[:-1]) | (words[1:] != words[:-1]).any(1)
+    new = np.append(True, differ)[:len(order)]
+    first, of = order[new], np.empty(len(order), np.int64)
+    of[order] = np.cumsum(new) - 1
+    kinds = pieces[first]
+    np.minimum.at(kinds["doc"], of, pieces["doc"])
+    return first, of, kinds
 
 
 def reply_shared(key: np.ndarray, values: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,10 +98,8 @@ def reply_shared(key: np.ndarray, values: np.ndarray, block: np.ndarray) -> tupl
 
 def reply_owners(key: np.ndarray, values: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each window of each piece the smallest id of a document that has it."""
-    _, first = np.unique(key, return_index=True)
-    doc = np.full(len(first), LAST)
-    np.minimum.at(doc, key, values["doc"])
-    piece = values[first]
+    _, kind, piece = distinct(key, values)
+    doc = piece["doc"]
     length = piece["windows"].astype(np.int64) + WINDOW - 1
     column = np.arange(piece["words"].shape[1])
     text = np.where(column < length[:, None], piece["words"].astype(np.int64) + 1, 0)
@@ -102,7 +116,7 @@ def reply_owners(key: np.ndarray, values: np.ndarray, block: np.ndarray) -> tupl
     out = np.full(len(piece), LAST, np.int64)[:, None] * np.ones(SHARING, np.int64)
     out[np.repeat(np.arange(len(piece)), piece["windows"]), nth(piece["windows"])] = least[of.ravel()]
     answers = np.zeros(len(key), OWNERS)
-    answers["doc"] = out[key]
+    answers["doc"] = out[kind]
     return answers, np.zeros(1)
 
 
