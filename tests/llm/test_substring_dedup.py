@@ -5,8 +5,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
-from vigil.llm.substring_dedup import LAST, PIECE, WINDOW, remove_repeats, reply_owners
+from vigil.llm.substring_dedup import (FREQUENT, LAST, PIECE, WINDOW, Pieces, remove_repeats, reply_owners,
+                                        reply_shared)
+from vigil.llm.words import WordHasher
 
 
 def plain(rows):
@@ -54,3 +57,27 @@ def test_different_pieces_with_one_key_stay_apart():
     pieces["words"][:, :WINDOW] = np.arange(WINDOW) + np.array([[100], [200], [100], [300]])
     answers, _ = reply_owners(np.zeros(4, np.int64), pieces, np.arange(4))
     assert answers["doc"][:, 0].tolist() == [4, 9, 4, 3] and (answers["doc"][:, 1:] == LAST).all()
+
+
+def common_line(rng, n):
+    """Texts that hold the same seven words, each between others; every tenth text is there twice."""
+    word = lambda: f"w{rng.randrange(100_000)}"
+    made = [" ".join([*(word() for _ in range(8)), "the seven words that all texts have", *(word() for _ in range(8))])
+            for _ in range(n)]
+    return list(enumerate(made + made[::10]))
+
+
+def test_windows_of_a_frequent_anchor_are_dealt_out():
+    ids, texts = zip(*common_line(random.Random(1), 20_000))
+    pieces = Pieces(pa.RecordBatch.from_pydict({"doc_id": ids, "text": texts}), WordHasher())
+    anchors, _, count = pieces.anchors()
+    keys = pieces.shared(reply_shared(np.arange(len(anchors)), count, count)[0])[2]
+    assert count.max() == FREQUENT  # the common line is one
+    assert np.bincount((keys >> np.uint64(54)).astype(int)).max() < FREQUENT
+
+
+def test_frequent_anchor_equals_plain_search(spark, tmp_path):
+    rows = common_line(random.Random(2), 10_000)
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(4).write.parquet(str(tmp_path / "docs"))
+    got = remove_repeats(spark.read.parquet(str(tmp_path / "docs"))).drop("kept").collect()
+    assert sorted(map(tuple, got), key=str) == plain(rows)

@@ -5,7 +5,8 @@ document with a smaller id.  Comparing every document with every other would
 never end, so each window is represented by an anchor, the ``ANCHOR`` consecutive
 words in it with the smallest hash: equal windows have equal anchors.  Anchors
 that occur once end the search for their windows.  The words around the others
-go to the shard that owns the anchor.  Each shard builds an FM-index over its
+go to the shard that owns the anchor; frequent anchors have no shard of their own,
+and each of their windows goes where its own words send it.  Each shard builds an FM-index over its
 distinct pieces, looks every window up by backward search, and answers with the
 smallest id of the documents that have it.
 
@@ -32,6 +33,7 @@ from vigil.session import new_run_dir
 
 WINDOW, ANCHOR = 13, 7
 SHARING = WINDOW - ANCHOR + 1  # windows that one anchor can stand for
+FREQUENT = 255  # pieces; an anchor with so many is dealt out by window
 LAST = np.iinfo(np.int64).max
 PIECE = np.dtype([("doc", "<i8"), ("windows", "u1"), ("words", "<u4", (WINDOW + SHARING - 1,))])
 OWNERS = np.dtype([("doc", "<i8", (SHARING,))])
@@ -57,22 +59,27 @@ class Pieces:
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         keys, place, count = np.unique(self.anchor, return_inverse=True, return_counts=True)
-        return keys, place, np.minimum(count, 2).astype("u1")
-
-    def shared(self, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """For anchors met elsewhere too: piece numbers, sorted keys of the distinct pieces, which one each is, and these."""
-        piece = np.flatnonzero(answers[self.anchors()[1]])
-        at = self.start[piece, None] + np.arange(PIECE["words"].shape[0])
-        inside = at < (self.start + self.windows + WINDOW - 1)[piece, None]
-        words = np.where(inside, (self.words >> np.uint64(32)).astype("<u4")[np.where(inside, at, 0)], 0)
-        content = np.zeros(len(piece), np.uint64)
-        for column in words.T:
-            content = mix(content + column)
-        key = self.anchor[piece] >> np.uint64(32) << np.uint64(32) | content >> np.uint64(32)
+        return keys, place, np.minimum(count, FREQUENT).astype("u1")
+
+    def shared(self, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For anchors met elsewhere too: each piece's first word and id, sorted keys of the distinct pieces, which one
+        each is, and these.  Pieces of frequent anchors are cut into single windows."""
+        met = answers[self.anchors()[1]]
+        piece = np.flatnonzero(met)
+        parts = np.where(met[piece] == 2, self.windows[piece], 1)
+        piece, start = np.repeat(piece, parts), np.repeat(self.start[piece], parts) + nth(parts)
+        single = met[piece] == 2
         every = np.zeros(len(piece), PIECE)
-        every["words"], every["windows"], every["doc"] = words, self.windows[piece], self.doc[piece]
+        every["windows"], every["doc"] = np.where(single, 1, self.windows[piece]), self.doc[piece]
+        length = every["windows"].astype(np.int64) + WINDOW - 1
+        content = np.zeros(len(piece), np.uint64)
+        for i in range(PIECE["words"].shape[0]):
+            inside = np.flatnonzero(i < length)
+            every["words"][inside, i] = self.words[start[inside] + i] >> np.uint64(32)
+            content = mix(content + every["words"][:, i])
+        key = np.where(single, content, self.anchor[piece] >> np.uint64(32) << np.uint64(32) | content >> np.uint64(32))
         first, of, out = distinct(key, every)
-        return piece, key[first], of, out
+        return start, every["doc"], key[first], of, out
 
 
 def distinct(key: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,7 +100,9 @@ def distinct(key: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def reply_shared(key: np.ndarray, values: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return (np.bincount(key, values)[key] > 1).astype("u1"), np.zeros(1)
+    """0 for anchors of one piece, 2 for frequent ones, else 1."""
+    count = np.bincount(key, values)
+    return ((count > 1).astype("u1") + (count >= FREQUENT))[key].astype("u1"), np.zeros(1)
 
 
 def reply_owners(key: np.ndarray, values: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,16 +156,16 @@ def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
 
     def ask_owners(batches):
         for number, _, pieces in each_block(batches):
-            _, keys, _, distinct = pieces.shared(lookup.read_answers(f"{folder}/anchors", number, np.dtype("u1")))
-            yield lookup.ask(number, keys, distinct)
+            _, _, keys, _, kinds = pieces.shared(lookup.read_answers(f"{folder}/anchors", number, np.dtype("u1")))
+            yield lookup.ask(number, keys, kinds)
 
     def finish(batches):
         for number, block_rows, pieces in each_block(batches):
-            piece, _, of, _ = pieces.shared(lookup.read_answers(f"{folder}/anchors", number, np.dtype("u1")))
+            first, doc, _, of, _ = pieces.shared(lookup.read_answers(f"{folder}/anchors", number, np.dtype("u1")))
             owner = lookup.read_answers(f"{folder}/owners", number, OWNERS)["doc"]
-            row, window = np.nonzero(owner[of] < pieces.doc[piece, None]) if len(piece) else (piece, piece)
+            row, window = np.nonzero(owner[of] < doc[:, None]) if len(first) else (first, first)
             change = np.zeros(len(pieces.words) + 1, np.int64)
-            start = pieces.start[piece[row]] + window
+            start = first[row] + window
             np.add.at(change, start, 1)
             np.add.at(change, start + WINDOW, -1)
             gone = np.cumsum(change)[:-1] > 0
