@@ -1,8 +1,11 @@
 """Licences named in documents, recognised sentence by sentence, in DataFrame functions only.
 
-Texts are cut into sentences and normalised (lower case, single spaces, letters
-and digits only).  Known sentences become identifiers, and ordered rules over
-these identifiers name the licence.  Sentences between them do not matter.
+Texts are normalised (lower case, letters and digits only, single spaces) but keep
+the places where a line or a sentence ends.  A known sentence counts where it runs
+from one such place to another, over any number of lines, so titles and copyright
+lines without a full stop may stand before it.  Known sentences become identifiers,
+and ordered rules over these identifiers name the licence.  Sentences between them
+do not matter.
 
 Null and empty texts name no licence.  Every row gives one row, repeated ones
 too, and licences appear in the order of the text, as often as they are stated.
@@ -62,7 +65,6 @@ RULES = [
 ]
 
 SENTENCE_END = r"[.!?:;]+(?=\s|$)"
-LINE_END = r"[.!?:;]*\s*\n\s*"
 
 
 def telling_words(sentences: dict[str, str]) -> list[str]:
@@ -79,15 +81,11 @@ def known_sentences(text: Column, sentences: dict[str, str]) -> Column:
     """Identifiers of the known sentences, in order; a sentence may fill a line or run over several."""
     names = F.create_map(*[F.lit(x) for pair in sentences.items() for x in pair])
     worth = reduce(or_, (F.contains(F.lower(text), F.lit(word)) for word in telling_words(sentences)))
-    text = F.when(worth, text).otherwise("")
-
-    def known(part: Column, ends: str) -> Column:
-        normal = F.transform(F.split(part, ends), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
-        return F.filter(normal, lambda s: s.isin(list(sentences)))
-
-    lines = F.transform(F.split(text, SENTENCE_END), lambda s: F.when(
-        F.size(known(s, r"\z")) > 0, known(s, r"\z")).otherwise(known(s, LINE_END)))
-    return F.transform(F.flatten(lines), lambda s: names[s])
+    ended = F.regexp_replace(F.lower(F.when(worth, text).otherwise("")), SENTENCE_END, "\n")
+    normal = F.regexp_replace(F.regexp_replace(ended, r"[^a-z0-9\n]+", " "), r" ?\n[ \n]*", "\n")
+    known = "|".join(s.replace(" ", r"[ \n]") for s in sorted(sentences, key=len, reverse=True))
+    found = F.regexp_extract_all(F.concat(F.lit("\n"), F.trim(normal)), F.lit(rf"\n({known})(?=\n|\z)"), F.lit(1))
+    return F.transform(found, lambda s: names[F.translate(s, "\n", " ")])
 
 
 def find_licenses(docs: DataFrame, sentences: dict[str, str] | None = None,
