@@ -1,7 +1,8 @@
 """Training windows filled with related documents, found by lexical retrieval.
 
-Documents are dealt into shards of a bounded size.  Each shard has an inverted
-index with BM25 weights over its documents' token ids.  A seed document opens a
+Documents are put in order of the rarest words that they share with enough others
+to fill a shard, and this order is cut into shards of a bounded size, so related
+documents meet at any size of the corpus.  Each shard has an inverted index with BM25 weights over its documents' token ids.  A seed document opens a
 window; its best unused neighbours fill it, the last one cut where the window
 ends, and the rest of that document seeds the next window.  So every window is
 full, and what is left at a shard's end goes into sequences whose lengths are
@@ -21,10 +22,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
+from vigil.llm.batches import PARTS, add_parts, array_parts
 from vigil.llm.tokens import crc32, encoder
+from vigil.llm.words import WordHasher
 
 SHARD_BYTES = 4 << 20  # of text, on average
+MOST_TOKENS = 4 << 20  # of a shard; a task with more packs them in several
+TERM_BITS = 18  # words are told apart by so many bits of their hashes
 K1, B = 1.2, 0.75  # BM25's usual constants
 
 
@@ -81,6 +87,48 @@ def arrange(documents: list[np.ndarray], window: int) -> Iterator[tuple[int, int
                 seed, start = queue.pop(), 0
 
 
+def document_counts(texts: DataFrame) -> np.ndarray:
+    """The number of documents that have each term."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, total = WordHasher(fold_case=True), np.zeros(1 << TERM_BITS)
+        for batch in batches:
+            hashes, bounds = hasher.column(batch.column(0))
+            text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+            pairs = np.unique(text << TERM_BITS | (hashes >> np.uint64(64 - TERM_BITS)).astype(np.int64))
+            total += np.bincount(pairs & (1 << TERM_BITS) - 1, minlength=len(total))
+        yield array_parts(total)
+
+    return add_parts(texts.mapInArrow(count, PARTS), (1 << TERM_BITS,))
+
+
+def by_shared_terms(rows: DataFrame, shards: int) -> DataFrame:
+    """The rows in shards of neighbours by their three rarest terms, of those that enough documents for a shard have."""
+    counts = document_counts(rows.select("text"))
+    none = 1 << TERM_BITS
+    rank = np.empty(none, np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(none)
+    rank[counts < rows.count() / shards] = none
+    rank = rank.astype(np.int32)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(fold_case=True)
+        for batch in batches:
+            hashes, bounds = hasher.column(batch.column(1))
+            left, size = rank[hashes >> np.uint64(64 - TERM_BITS)], np.diff(bounds)
+            worded, key = np.flatnonzero(size), np.zeros(len(size), np.int64)
+            for _ in range(3):
+                least = np.full(len(size), none)
+                if len(worded):
+                    least[worded] = np.minimum.reduceat(left, bounds[:-1][worded])
+                left = np.where(left == np.repeat(least, size), none, left)
+                key = key << TERM_BITS + 1 | least
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(key)], ["doc_id", "text", "place"])
+
+    placed = rows.mapInArrow(place, T.StructType([*rows.schema.fields, T.StructField("place", T.LongType())]))
+    order = ["place", F.xxhash64("text"), "doc_id"]
+    return placed.repartitionByRange(shards, *order).sortWithinPartitions(*order).select("doc_id", "text")
+
+
 def pack(docs: DataFrame, spec: str, window: int = 2048, end_id: int = 1, with_ids: bool = True) -> DataFrame:
     """One row per piece: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset and, if wanted, its ids.
 
@@ -91,25 +139,34 @@ def pack(docs: DataFrame, spec: str, window: int = 2048, end_id: int = 1, with_i
     shards = max(1, -(-total // SHARD_BYTES))
     fields = [rows.schema["doc_id"]] + [T.StructField(name, T.LongType()) for name in (
         "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")]
+    id_type = to_arrow_type(rows.schema["doc_id"].dataType)
     schema = T.StructType(fields + [T.StructField("ids", T.BinaryType())] * with_ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, documents = encoder(spec), []
+        encode, documents, tokens, sequence = encoder(spec), [], 0, TaskContext.get().partitionId() << 32
         for batch in batches:
-            documents += [(doc_id, encode.ids(text.as_py(), end_id))
-                          for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1))]
-        if not documents:
-            return
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                documents.append((doc_id, encode.ids(text.as_py(), end_id)))
+                tokens += len(documents[-1][1]) // 4
+                if tokens >= MOST_TOKENS:
+                    sequence = yield from fill(documents, sequence)
+                    documents, tokens = [], 0
+        if documents:
+            yield from fill(documents, sequence)
+
+    def fill(documents: list[tuple], first: int) -> Iterator[pa.RecordBatch]:
+        """The pieces of one shard, whose sequences count from ``first``; returns the next free number."""
         documents.sort(key=lambda d: (d[0] is not None, d[0] or 0, d[1]))  # the same windows if the task runs again
         ids = [np.frombuffer(data, "<u4") for _, data in documents]
-        shard = TaskContext.get().partitionId() << 32
         pieces = list(arrange(ids, window))
         for at in range(0, len(pieces), 4096):
             document, start, length, sequence, offset = (np.array(c) for c in zip(*pieces[at:at + 4096]))
             data = [documents[d][1][4 * s:4 * (s + n)] for d, s, n in zip(document, start, length)]
-            columns = [pa.array([documents[d][0] for d in document], batch.schema.field(0).type), pa.array(start),
+            columns = [pa.array([documents[d][0] for d in document], id_type), pa.array(start),
                        pa.array(length), pa.array(map(crc32, data), pa.int64()),
-                       pa.array([len(ids[d]) for d in document]), pa.array(shard + sequence), pa.array(offset)]
+                       pa.array([len(ids[d]) for d in document]), pa.array(first + sequence), pa.array(offset)]
             yield pa.RecordBatch.from_arrays(columns + [pa.array(data, pa.binary())] * with_ids, schema.names)
+        return first + pieces[-1][3] + 1
 
-    return rows.repartition(shards, "doc_id", F.xxhash64("text")).mapInArrow(run, schema)
+    dealt = by_shared_terms(rows, shards) if shards > 1 else rows.repartition(shards, "doc_id", F.xxhash64("text"))
+    return dealt.mapInArrow(run, schema)
