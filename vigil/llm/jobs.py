@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import (decontaminate, exact_dedup, language_model, licenses, packing, records, simhash,
-                       substring_dedup, toxicity, urls)
+from vigil.llm import (decontaminate, exact_dedup, language_model, licenses, packing, ranked_search, records,
+                       simhash, substring_dedup, toxicity, urls)
 from vigil.llm.tokens import tokenizer_spec
 from vigil.session import new_run_dir
 from vigil.sources.tables import table_path
@@ -92,3 +92,8 @@ def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document is left without passages that earlier documents have."""
     return substring_dedup.remove_repeats(table(spark, tables_dir, "documents"), with_text=False)
+
+
+def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.top_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
