@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import (decontaminate, exact_dedup, language_model, licenses, packing, ranked_search, records,
-                       simhash, substring_dedup, toxicity, urls)
+from vigil.llm import (decontaminate, exact_dedup, language_model, licenses, main_text, packing, ranked_search,
+                       records, simhash, substring_dedup, toxicity, urls)
 from vigil.llm.tokens import tokenizer_spec
 from vigil.session import new_run_dir
 from vigil.sources.tables import table_path
@@ -97,3 +97,9 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return ranked_search.top_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = main_text.extract(table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
