@@ -194,7 +194,7 @@ def learn(pages: DataFrame) -> dict[tuple[str, int], float]:
         seen: Counter = Counter()
         for batch in batches:
             for html in batch.column(0):
-                for block in Page(html.as_py()).blocks:
+                for block in Page(html.as_py() or "").blocks:
                     if block.named:
                         seen.update((*feature, block.named > 0) for feature in features(block))
         rows = [(*key, n) for key, n in seen.items()]
