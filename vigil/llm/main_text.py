@@ -57,7 +57,8 @@ AROUND = set("""
 NOT_SHOWN = re.compile(r"display\s*:\s*none").search
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
 
-NAMED = 6.0  # evidence of a name
+NAMED = 8.0  # evidence of a name
+LEAN = 1.0  # towards content: to lose text is worse than to keep a little too much
 MOST_LEARNED = 3.0  # evidence of the text features, at most
 TIE = 1.0  # between neighbours in one element, and less the more elements lie between them
 
@@ -181,7 +182,7 @@ def features(block: Block) -> list[tuple[str, int]]:
 
 
 # What is believed before any page was seen, as (content, boilerplate) blocks; all other steps have one of each.
-BELIEVED = {("linked", 3): (1, 20), ("linked", 4): (1, 50), ("words", 1): (1, 4), ("words", 2): (1, 2),
+BELIEVED = {("linked", 3): (1, 20), ("linked", 4): (1, 50), ("words", 1): (1, 2),
             ("words", 5): (8, 1), ("words", 6): (20, 1), ("words", 7): (40, 1), ("words", 8): (40, 1)}
 
 
@@ -272,7 +273,7 @@ def main_blocks(html: str | None, weights: dict[tuple[str, int], float]) -> list
     evidence, ties, last = [], [], {}
     for i, block in enumerate(blocks):
         learned = sum(weights.get(feature, 0) for feature in features(block))
-        evidence.append(NAMED * block.named + max(-MOST_LEARNED, min(MOST_LEARNED, learned)))
+        evidence.append(NAMED * block.named + LEAN + max(-MOST_LEARNED, min(MOST_LEARNED, learned)))
         if i:
             ties.append((i - 1, i, TIE * 2 / max(2, block.apart)))
         sibling = last.get(block.parent, i - 1)
