@@ -64,3 +64,13 @@ def test_served_accuracy(spark, tables):
         row[2] += found == label
     expected = [(m, n, r, c, c / r if r else None) for m, (n, r, c) in counts.items()]
     assert_rows_match(quality.served_prediction_accuracy(spark, tables).collect(), expected)
+
+
+def test_months_are_utc_in_every_session(spark, sf001):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    expected = quality.served_prediction_accuracy(spark, sf001).collect()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert_rows_match(quality.served_prediction_accuracy(spark, sf001).collect(), expected)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

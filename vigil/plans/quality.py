@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.functions.times import utc_day
 from vigil.operators.requests import score_requests, validate_requests
 from vigil.plans.inputs import feed, reports, requests
 from vigil.sources.bundle import bundle_from_tables
@@ -74,7 +75,7 @@ def served_prediction_accuracy(spark: SparkSession, tables_dir: str) -> DataFram
     outcomes = spark.read.parquet(table_path(tables_dir, "request_outcomes"))
     actual = outcomes.groupBy("request_id").agg(F.max_by("attacktype1_txt", "confirmed_at").alias("actual"))
     correct = F.count_if(F.col("predicted_label") == F.col("actual"))
-    return (scored.select("request_id", "predicted_label", F.trunc("received_at", "month").alias("month"))
+    return (scored.select("request_id", "predicted_label", F.trunc(utc_day("received_at"), "month").alias("month"))
             .join(actual, "request_id", "left").groupBy("month")
             .agg(F.count(F.lit(1)).alias("scored"), F.count("actual").alias("resolved"), correct.alias("correct"),
                  F.try_divide(correct, F.count("actual")).alias("accuracy")))

@@ -8,6 +8,7 @@ a scheduled run catches up after a restart.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from vigil.operators.clean import clean_incidents, raw_measures, split_by_dates
 from vigil.operators.distributions import correlation_sums, correlations_from_sums
 from vigil.operators.requests import parse_requests, validate_requests
 from vigil.operators.summaries import pivot_values, unpivot_counts
+from vigil.operators.surges import add_counts, arrivals, count_changes, surges
 from vigil.sources.csv import WRITE_OPTIONS
 from vigil.sources.bundle import ModelBundle
 
@@ -26,6 +28,22 @@ from vigil.sources.bundle import ModelBundle
 CLEAN_FEED_COLUMNS = ("incident_id", "received_at", "batch_file", spec.LABEL) + spec.CATEGORICALS + spec.MEASURES
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession):
+    """Queries started within it keep their state in RocksDB, so it may outgrow the executors' memory.
+
+    A setting that names another store stays.  A query that restarts keeps the store it began with.
+    """
+    name, default = "spark.sql.streaming.stateStore.providerClass", "HDFSBackedStateStoreProvider"
+    before = spark.conf.get(name)
+    if before.endswith(default):
+        spark.conf.set(name, before.replace(default, "RocksDBStateStoreProvider"))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -50,8 +68,8 @@ def start_feed_ingest(stream: DataFrame, output: str, checkpoint: str, available
 def unique_requests(stream: DataFrame, copies_within: str | None = None) -> DataFrame:
     """Drop copies of a request (double submissions) as they arrive.
 
-    By default the state keeps every request_id seen, so a copy is caught
-    however late it comes; the state lives in the checkpoint.  When copies
+    By default the state keeps every request_id seen, on disk, so a copy is
+    caught however late it comes.  When copies
     are known to arrive within ``copies_within`` (for example ``"10 days"``)
     of each other, a watermark on ``received_at`` lets old keys expire and
     bounds the state.
@@ -71,7 +89,8 @@ def start_request_quarantine(stream: DataFrame, output: str, checkpoint: str, av
     bad = checked.filter(~F.col("valid")).select("request_id", "received_at", "errors")
     writer = (bad.writeStream.format("parquet").outputMode("append")
               .option("path", output).option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start()
+    with state_on_disk(stream.sparkSession):
+        return _trigger(writer, available_now, interval).start()
 
 
 def start_request_scoring(stream: DataFrame, bundle: ModelBundle, output: str, checkpoint: str,
@@ -92,7 +111,8 @@ def start_request_scoring(stream: DataFrame, bundle: ModelBundle, output: str, c
                          F.when(F.col("valid"), "scored").otherwise("rejected").alias("outcome"))
     writer = (rows.writeStream.format("parquet").outputMode("append").partitionBy("outcome")
               .option("path", output).option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start()
+    with state_on_disk(stream.sparkSession):
+        return _trigger(writer, available_now, interval).start()
 
 
 def read_predictions(spark: SparkSession, output: str) -> DataFrame:
@@ -134,15 +154,22 @@ def _start_complete(agg: DataFrame, write_current, checkpoint: str, available_no
     return _trigger(writer, available_now, interval).start()
 
 
-def current_version(spark: SparkSession, output: str) -> str:
-    """Folder of the newest complete result under ``output``; only folder names are read."""
+def current_version(spark: SparkSession, output: str, before_batch: int | None = None) -> str | None:
+    """Folder of the newest complete result under ``output``; only folder names are read.
+
+    With ``before_batch``, that of the batches before it, or None at the start.
+    """
     folder = spark._jvm.org.apache.hadoop.fs.Path
     files = folder(output).getFileSystem(spark._jsc.hadoopConfiguration())
     names = lambda path: sorted((x.getPath().getName() for x in files.listStatus(folder(path))), reverse=True)
     for batch in names(output) if files.exists(folder(output)) else []:
+        if before_batch is not None and batch >= f"batch={before_batch:012d}":
+            continue
         for attempt in names(f"{output}/{batch}") if batch.startswith("batch=") else []:
             if files.exists(folder(f"{output}/{batch}/{attempt}/_SUCCESS")):
                 return f"{output}/{batch}/{attempt}"
+    if before_batch is not None:
+        return None
     raise FileNotFoundError(f"no complete result under {output}")
 
 
@@ -219,6 +246,33 @@ def start_measure_correlations(stream: DataFrame, output: str, checkpoint: str,
                            checkpoint, available_now, interval)
 
 
+def start_region_surges(stream: DataFrame, output: str, checkpoint: str,
+                        available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Keep the number of new incidents per region and day current at ``output``; see :func:`read_surges`.
+
+    The state has one small entry for every incident and region, on disk.  Each
+    batch adds its changes to the counts of the batch before it, in a new folder.
+    """
+    spark = stream.sparkSession
+
+    def handle(seen: DataFrame, batch_id: int) -> None:
+        before = current_version(seen.sparkSession, output, batch_id)
+        changes = count_changes(seen)
+        counts = add_counts(changes, seen.sparkSession.read.parquet(before)) if before else changes
+        counts.write.parquet(f"{output}/batch={batch_id:012d}/attempt=a{uuid.uuid4().hex[:12]}")
+
+    # A batch that runs again has the same time, so it counts the same changes.
+    writer = (arrivals(stream, F.current_timestamp()).writeStream.outputMode("update").foreachBatch(handle)
+              .option("checkpointLocation", checkpoint))
+    with state_on_disk(spark):
+        return _trigger(writer, available_now, interval).start()
+
+
+def read_surges(spark: SparkSession, output: str) -> DataFrame:
+    """The days of unusually many incidents, by the newest counts of :func:`start_region_surges`."""
+    return surges(read_current(spark, output))
+
+
 def read_wide_pivot(spark: SparkSession, path: str, row: str = "region_txt", name: str = spec.LABEL) -> DataFrame:
     """The newest wide table written by :func:`start_region_attack_pivot`, as its non-empty cells."""
     wide = spark.read.parquet(current_version(spark, path))
