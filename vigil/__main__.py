@@ -20,9 +20,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from vigil.plans import cleaning, features, modeling, profiles, quality, retraining, scoring
+from vigil.plans import cleaning, features, modeling, names, profiles, quality, retraining, scoring
 
-MODULES = (cleaning, features, modeling, profiles, quality, retraining, scoring)
+MODULES = (cleaning, features, modeling, names, profiles, quality, retraining, scoring)
 
 
 def jobs() -> dict:

@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil import spec
+from vigil.operators.calibration import calibrate, fit_calibration, save_calibration
 from vigil.operators.classifier import class_probability, correct_predictions, encode_and_predict
 from vigil.operators.clean import clean_incidents, split_by_dates
 from vigil.operators.distributions import equal_width_histogram
 from vigil.operators.joins import stored
 from vigil.operators.requests import parse_requests, rejection_counts, score_requests, unseen_counts, validate_requests
-from vigil.plans.inputs import clean_feed, feed, model, requests, scored_feed
+from vigil.operators.split import keyed_split
+from vigil.plans.inputs import clean_feed, clean_reports, feed, model, requests, scored_feed
 from vigil.session import new_run_dir
 from vigil.sources.bundle import ModelBundle
 from vigil.sources.csv import csv_scan, csv_sink
+from vigil.sources.published import published_path
 
 # Columns of an export of correct predictions.
 EXPORT_SCHEMA = T.StructType([
@@ -35,6 +38,21 @@ def predict_feed_probabilities(spark: SparkSession, tables_dir: str, bundle_path
     return scored_feed(spark, tables_dir, bundle_path).select("incident_id", "prediction", "predicted_label", "probabilities")
 
 
+def calibrate_feed_probabilities(spark: SparkSession, tables_dir: str, bundle_path: str | None = None,
+                                 curve_path: str | None = None) -> DataFrame:
+    """Feed predictions with honest probabilities, by a curve fitted on the held-out rows of the training export.
+
+    The curve is saved at ``curve_path`` for later scoring.
+    """
+    rows, _ = split_by_dates(clean_reports(spark, tables_dir))
+    held_out = encode_and_predict(keyed_split(rows).filter(~F.col("is_train")), model(spark, tables_dir, bundle_path))
+    curve = fit_calibration(held_out.select("probability", (F.col("predicted_label") == F.col(spec.LABEL)).cast("double").alias("hit")))
+    if curve:
+        save_calibration(spark, curve, curve_path or published_path(spark, "calibration"))
+    scored = scored_feed(spark, tables_dir, bundle_path).select("incident_id", "predicted_label", "probability")
+    return calibrate(scored, curve)
+
+
 def class_probability_histogram(spark: SparkSession, tables_dir: str, bundle_path: str | None = None) -> DataFrame:
     """30 equal-width bins of the second class's probability over the scored feed.
 
