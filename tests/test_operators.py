@@ -202,20 +202,20 @@ def test_request_errors(spark):
 
 
 def test_distributed_exact_quantiles_match_numpy(spark):
-    from vigil.operators.distributions import exact_quantiles, value_weights
+    from vigil.operators.distributions import box_stats
 
     rng = np.random.default_rng(8)
     # A hot key with continuous values, a small key with repeats, and a single-row key.
     rows = [("hot", float(v)) for v in rng.normal(size=6000)]
     rows += [("small", float(v)) for v in rng.integers(0, 5, 300)] + [("one", 7.0)]
     df = spark.createDataFrame(rows, "k string, v double").repartition(6)
-    got = {r["k"]: r for r in exact_quantiles(value_weights(df, "k", "v"), "k", "v").collect()}
+    got = {r["k"]: r for r in box_stats(df, "k", "v").collect()}
     pdf = pd.DataFrame(rows, columns=["k", "v"])
     for key, grp in pdf.groupby("k"):
         expected = np.percentile(grp.v.to_numpy(), [25, 50, 75])
         assert got[key]["n"] == len(grp)
-        for i, e in enumerate(expected):
-            assert math.isclose(got[key][f"q{i}"], e, rel_tol=1e-12, abs_tol=1e-12)
+        for name, e in zip(("q1", "median", "q3"), expected):
+            assert math.isclose(got[key][name], e, rel_tol=1e-12, abs_tol=1e-12)
 
 
 def test_rows_without_a_split_key_are_kept(spark):

@@ -23,36 +23,31 @@ SQRT_2PI = math.sqrt(2.0 * math.pi)
 # -- correlations -------------------------------------------------------------
 
 def correlation_sums(df: DataFrame, cols) -> DataFrame:
-    """One row of pairwise co-moments; each pair skips rows where either side is NULL."""
-    aggs = []
-    for i, j in itertools.combinations_with_replacement(range(len(cols)), 2):
-        x, y = F.col(cols[i]), F.col(cols[j])
-        aggs += [F.regr_count(y, x).alias(f"n_{i}_{j}"), F.regr_sxx(y, x).alias(f"sxx_{i}_{j}")]
-        if i != j:
-            # A column against itself needs only its count and spread.
-            aggs += [F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"), F.regr_syy(y, x).alias(f"syy_{i}_{j}")]
-    return df.agg(*aggs)
+    """(i, j, n, sxx, syy, sxy): co-moments of every two columns, by position; a pair skips rows where either is NULL.
+
+    A row is counted once for each pair with one small set of sums, so the
+    generated code and the state of a stream stay small however many columns there are.
+    """
+    pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(cols[i]).cast("double").alias("x"),
+                               F.col(cols[j]).cast("double").alias("y"))
+                      for i, j in itertools.combinations_with_replacement(range(len(cols)), 2)])
+    rows = df.select(F.inline(pairs)).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    return rows.groupBy("i", "j").agg(F.count(F.lit(1)).alias("n"), F.regr_sxx("y", "x").alias("sxx"),
+                                      F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
 
 
 def correlations_from_sums(sums: DataFrame, cols) -> DataFrame:
-    """``(x, y, r, pairs)`` for every ordered pair from the co-moment row.
+    """``(x, y, r, pairs)`` for every ordered pair from the co-moments.
 
     ``r`` is NULL when fewer than two pairs exist or either side is constant
     over them; the diagonal is exactly 1 when defined.
     """
-    cells = []
-    for a, b in itertools.product(range(len(cols)), repeat=2):
-        i, j = min(a, b), max(a, b)
-        sxx = F.col(f"sxx_{i}_{j}")
-        syy = sxx if i == j else F.col(f"syy_{i}_{j}")
-        defined = (F.col(f"n_{i}_{j}") >= 2) & (sxx > 0) & (syy > 0)
-        r = F.lit(1.0) if i == j else F.col(f"sxy_{i}_{j}") / F.sqrt(sxx * syy)
-        cells.append(F.struct(
-            F.lit(cols[a]).alias("x"), F.lit(cols[b]).alias("y"),
-            F.when(defined, r).cast("double").alias("r"),
-            F.coalesce(F.col(f"n_{i}_{j}"), F.lit(0)).cast("long").alias("pairs"),
-        ))
-    return sums.select(F.inline(F.array(*cells)))
+    order = [(min(i, j), max(i, j), cols[i], cols[j]) for i, j in itertools.product(range(len(cols)), repeat=2)]
+    cells = sums.sparkSession.createDataFrame(order, "i int, j int, x string, y string")
+    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(F.col("i") == F.col("j"), 1.0).otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    return cells.join(sums, ["i", "j"], "left").select(
+        "x", "y", F.when(defined, r).alias("r"), F.coalesce("n", F.lit(0)).cast("long").alias("pairs"))
 
 
 def correlation_matrix(df: DataFrame, cols) -> DataFrame:
@@ -68,41 +63,24 @@ def value_weights(df: DataFrame, key: str, value: str) -> DataFrame:
             .groupBy(key, value).agg(F.count(F.lit(1)).alias("w")))
 
 
-def exact_quantiles(weights: DataFrame, key: str, value: str, probs=(0.25, 0.5, 0.75)) -> DataFrame:
-    """``(key, n, q0, q1, ...)``: exact quantiles from (key, value, w) with no group in one task.
-
-    Values are ranked by running weight totals across all tasks; each
-    quantile interpolates linearly between the order statistics at
-    positions floor(p(n-1)) and the next one, found by a join with one
-    small row per (key, quantile).
-    """
-    ranked = running_totals_within_groups(weights, key, [F.col(value).asc()], "w")
-    totals = stored(weights.groupBy(key).agg(F.sum("w").alias("n")))
-    pos = F.col("_p") * (F.col("n") - F.lit(1))
-    targets = (totals.select(key, "n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_qi", "_p"))
-               .withColumn("_i", F.floor(pos).cast("long"))
-               .withColumn("_frac", pos - F.col("_i"))
-               .withColumn("_j", F.least(F.col("_i") + 1, F.col("n") - 1)))
-    hit = ranked.join(targets, on=key)
-    start, end = F.col("before"), F.col("before") + F.col("w")
-    at_i = (start <= F.col("_i")) & (F.col("_i") < end)
-    at_j = (start <= F.col("_j")) & (F.col("_j") < end)
-    picked = (hit.filter(at_i | at_j).groupBy(key, "_qi")
-              .agg(F.max(F.when(at_i, F.col(value))).alias("_vi"), F.max(F.when(at_j, F.col(value))).alias("_vj"),
-                   F.first("_frac").alias("_frac"), F.first("n").alias("n")))
-    q = F.col("_vi") + F.col("_frac") * (F.col("_vj") - F.col("_vi"))
-    wide = picked.groupBy(key).agg(F.first("n").alias("n"), *[
-        F.max(F.when(F.col("_qi") == i, q)).alias(f"q{i}") for i in range(len(probs))])
-    return wide
-
-
-def quartiles(weights: DataFrame, key: str, value: str) -> DataFrame:
+def quartiles(ranked: DataFrame, key: str, value: str) -> DataFrame:
     """``(key, n, q1, median, q3)`` with linear interpolation between order statistics.
 
-    Ranks are computed across tasks, so no group has to fit into one (see :func:`exact_quantiles`).
+    ``ranked`` has (key, value, w), the weight ``before`` each value in its group,
+    and the group's ``n``.  A quartile lies at position p(n-1), between two order
+    statistics that are found by their ranks, so no group has to fit into one task.
     """
-    return exact_quantiles(weights, key, value).select(
-        key, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
+
+    def at(position):
+        return F.max(F.when((F.col("before") <= position) & (position < F.col("before") + F.col("w")), F.col(value)))
+
+    sides, found = [F.first("n").alias("n")], []
+    for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+        position = F.lit(p) * (F.col("n") - 1)
+        low = F.floor(position).cast("long")
+        sides += [at(low).alias(f"{name}_low"), at(F.least(low + 1, F.col("n") - 1)).alias(f"{name}_high")]
+        found.append((F.col(f"{name}_low") + (position - low) * (F.col(f"{name}_high") - F.col(f"{name}_low"))).alias(name))
+    return ranked.groupBy(key).agg(*sides).select(key, "n", *found)
 
 
 def with_fences(stats: DataFrame, whisker: float = 1.5) -> DataFrame:
@@ -116,34 +94,32 @@ def _weights_once(df: DataFrame, key: str, value: str) -> DataFrame:
     return stored(value_weights(df, key, value).withColumn(value, F.col(value).cast("double")))
 
 
+def _ranked_values(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Each group's distinct values with their weights and the weight before them; the input is scanned once."""
+    return running_totals_within_groups(_weights_once(df, key, value), key, [F.col(value).asc()], "w", total="n")
+
+
 def box_stats(df: DataFrame, key: str, value: str, whisker: float = 1.5) -> DataFrame:
     """Quartiles, whiskers and outlier count of ``value`` per ``key``.
 
     Whiskers are the most extreme values within the fences (1.5 IQR beyond
     the quartiles); outliers lie strictly beyond them.  Returns
-    ``(key, n, q1, median, q3, whisker_lo, whisker_hi, n_outliers)``.  The
-    input is scanned once: quartiles, fences and tails all read the stored
-    distinct (key, value) weights.
+    ``(key, n, q1, median, q3, whisker_lo, whisker_hi, n_outliers)``.
     """
-    weights = _weights_once(df, key, value)
-    stats = stored(with_fences(quartiles(weights, key, value), whisker))
+    ranked = _ranked_values(df, key, value)
+    stats = with_fences(quartiles(ranked, key, value), whisker)
     v = F.col(value)
-    inside_lo = v >= F.col("lo_fence")
-    inside_hi = v <= F.col("hi_fence")
-    joined = weights.join(stats.select(key, "lo_fence", "hi_fence"), on=key)
-    tails = joined.groupBy(key).agg(
-        F.min(F.when(inside_lo, v)).alias("whisker_lo"),
-        F.max(F.when(inside_hi, v)).alias("whisker_hi"),
-        F.coalesce(F.sum(F.when(~inside_lo | ~inside_hi, F.col("w"))), F.lit(0)).cast("long").alias("n_outliers"),
-    )
-    return tails.join(stats, on=key).select(
-        key, F.col("n").cast("long").alias("n"), "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers")
+    inside = (v >= F.col("lo_fence")) & (v <= F.col("hi_fence"))
+    once = [F.first(c).alias(c) for c in ("n", "q1", "median", "q3")]
+    return ranked.drop("n").join(stats, on=key).groupBy(key).agg(
+        *once, F.min(F.when(v >= F.col("lo_fence"), v)).alias("whisker_lo"),
+        F.max(F.when(v <= F.col("hi_fence"), v)).alias("whisker_hi"),
+        F.sum(F.when(inside, 0).otherwise(F.col("w"))).cast("long").alias("n_outliers"))
 
 
 def outlier_rows(df: DataFrame, key: str, value: str, whisker: float = 1.5) -> DataFrame:
     """Rows whose value lies strictly beyond their key's fences, tagged ``side`` low or high."""
-    weights = _weights_once(df, key, value)
-    fences = with_fences(quartiles(weights, key, value), whisker).select(key, "lo_fence", "hi_fence")
+    fences = with_fences(quartiles(_ranked_values(df, key, value), key, value), whisker).select(key, "lo_fence", "hi_fence")
     v = F.col(value)
     side = F.when(v < F.col("lo_fence"), F.lit("low")).when(v > F.col("hi_fence"), F.lit("high"))
     return (df.filter(F.col(key).isNotNull() & v.isNotNull()).join(fences, on=key)

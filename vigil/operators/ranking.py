@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigil.session import shared_dir
+from vigil.operators.joins import stored
 
 _POSITION_BITS = 33
 
@@ -32,10 +32,8 @@ def index_within_groups(df: DataFrame, group: str, order: list[Column], name: st
         .withColumn("_pos", F.col("_row_id").bitwiseAND((1 << _POSITION_BITS) - 1))
         .drop("_row_id")
     )
-    # The numbering depends on the task layout, so it is fixed in the shared
-    # checkpoint folder before anything else reads it.
-    shared_dir(df.sparkSession)
-    numbered = numbered.checkpoint(eager=True)
+    # The numbering depends on the task layout, so it is fixed before anything else reads it.
+    numbered = stored(numbered)
 
     every = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     part_start = (
@@ -59,13 +57,13 @@ def index_within_groups(df: DataFrame, group: str, order: list[Column], name: st
 
 
 def running_totals_within_groups(df: DataFrame, group: str, order: list[Column], weight: str,
-                                 name: str = "before") -> DataFrame:
-    """Add the total ``weight`` of the rows before each row within its group, under ``order``.
+                                 name: str = "before", total: str = "total") -> DataFrame:
+    """Add the ``weight`` of the rows before each row within its group, under ``order``, and the whole group's.
 
     Works like :func:`index_within_groups` with weights: rows are
     range-sorted across all tasks, each task sums its own rows in order
-    (Arrow batches in pandas), and small tables of per-task totals and
-    per-group starts turn the local sums into sums within the group.
+    (Arrow batches in pandas), and a small table with one row per task and
+    group turns the local sums into sums within the group.
     ``order`` must make the order total within a group; weights are integers.
     """
     sort_keys = [F.col(group).asc()] + list(order)
@@ -84,15 +82,11 @@ def running_totals_within_groups(df: DataFrame, group: str, order: list[Column],
             carry = int(ends[-1]) if len(ends) else carry
             yield pdf
 
-    shared_dir(df.sparkSession)
-    numbered = ranged.mapInPandas(local_totals, schema).checkpoint(eager=True)
-    every = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    part_start = (numbered.groupBy("_part").agg(F.sum(weight).alias("_t"))
-                  .withColumn("_part_start", F.coalesce(F.sum("_t").over(every), F.lit(0))).drop("_t"))
-    # One row per task: a bound known before the join.
-    placed = numbered.join(F.broadcast(part_start), "_part").withColumn(
-        "_global", F.col("_part_start") + F.col("_local")).drop("_part", "_local", "_part_start")
-    group_start = placed.groupBy(group).agg(F.min("_global").alias("_group_start"))
-    return (placed.join(group_start, on=group)
-            .withColumn(name, (F.col("_global") - F.col("_group_start")).cast("long"))
-            .drop("_global", "_group_start"))
+    numbered = stored(ranged.mapInPandas(local_totals, schema))
+    parts = numbered.groupBy("_part", group).agg(F.sum(weight).alias("_sum"), F.min("_local").alias("_start"))
+    every = Window.partitionBy(group)
+    earlier = every.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_part", group, F.sum("_sum").over(every).alias(total),
+                           (F.coalesce(F.sum("_sum").over(earlier), F.lit(0)) - F.col("_start")).alias("_offset"))
+    return (numbered.join(offsets, ["_part", group]).withColumn(name, (F.col("_local") + F.col("_offset")).cast("long"))
+            .drop("_part", "_local", "_offset"))

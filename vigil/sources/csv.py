@@ -13,9 +13,12 @@ NULL_TOKEN = "\u0000<null>\u0000"
 WRITE_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, line_breaks: bool = True) -> DataFrame:
     """Read a headed CSV folder or file.
 
+    Quoted fields may hold line breaks, so each file is read by one task.  With
+    ``line_breaks`` off they may not, and large files are split among tasks.
+
     With a schema the header must name the same columns (``enforceSchema``
     off) and malformed rows fail the read; without one the types are
     inferred, which costs an extra pass over the data.
@@ -23,7 +26,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     # The writer leaves NULL as an unquoted empty field and writes empty text
     # as "".  Reading unquoted empties as a private token that then counts as
     # NULL keeps the two apart.
-    reader = spark.read.option("header", True).option("multiLine", True).option("nullValue", NULL_TOKEN)
+    reader = spark.read.option("header", True).option("multiLine", line_breaks).option("nullValue", NULL_TOKEN)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).option("enforceSchema", False).option("mode", "FAILFAST").csv(path)
