@@ -74,3 +74,29 @@ def test_months_are_utc_in_every_session(spark, sf001):
         assert_rows_match(quality.served_prediction_accuracy(spark, sf001).collect(), expected)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_weak_segments_match_counting_each(spark, tables):
+    from vigil import spec
+    from vigil.plans.inputs import scored_feed
+
+    rows = scored_feed(spark, tables).select(*spec.CATEGORICALS, "predicted_label", spec.LABEL).collect()
+    counts = {}
+    for row in rows:
+        for i, c in enumerate(spec.CATEGORICALS):
+            for d in ("", *spec.CATEGORICALS[i + 1:]):
+                key = c, row[c], d, row[d] if d else ""
+                n, hits = counts.get(key, (0, 0))
+                counts[key] = n + 1, hits + (row["predicted_label"] == row[spec.LABEL])
+    share = sum(r["predicted_label"] == r[spec.LABEL] for r in rows) / len(rows)
+    expected = [(*key, n, hits, hits / n) for key, (n, hits) in counts.items() if n >= len(rows) / 100 and hits / n < share / 2]
+    found = quality.weak_prediction_segments(spark, tables)
+    assert found.columns == ["feature_1", "value_1", "feature_2", "value_2", "incidents", "correct", "accuracy"]
+    assert expected
+    assert_rows_match(found.collect(), expected)
+
+
+def test_no_rows_have_no_weak_segments(spark):
+    from vigil.operators.summaries import weak_segments
+
+    assert weak_segments(spark.createDataFrame([], "a string, b string, hit long"), ["a", "b"]).count() == 0

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_rows_match, duck
 from vigil import spec
 from vigil.operators.drift import drift
+from vigil.operators.split import keyed_split
 from vigil.plans import retraining
-from vigil.plans.inputs import clean_feed, clean_reports, feed
+from vigil.plans.inputs import clean_feed, clean_reports, feed, reports
 from vigil.session import new_run_dir
 from vigil.sources.bundle import load_bundle
 from vigil.sources.published import newest_version, publish, read_published
@@ -92,3 +93,17 @@ def test_training_then_scoring_the_feed(spark, odd):
     assert spark.read.parquet(f"{version}/accuracy").first()["accuracy"] > 0.2
     exported = spark.read.option("header", True).csv(f"{version}/correct_predictions")
     assert exported.count() == scored.filter("predicted_label = actual_label").count() > 0
+
+
+def test_only_a_better_model_is_published(spark, sf001):
+    serving = new_run_dir(spark, "serving")
+    row = retraining.retrain_and_promote(spark, sf001, serving_path=serving).first()
+    labeled = [t.dropna(subset=[spec.LABEL, *spec.DATE_PARTS]) for t in (reports(spark, sf001), feed(spark, sf001))]
+    test = keyed_split(labeled[1]).filter("NOT is_train").count()
+    assert row["test_rows"] == test and row["train_rows"] == labeled[0].count() + labeled[1].count() - test
+    assert row["promoted"] == (row["candidate_accuracy"] > row["current_accuracy"])
+    if row["promoted"]:
+        assert load_bundle(spark, serving).labels
+    else:
+        with pytest.raises(Exception):
+            load_bundle(spark, serving)

@@ -144,3 +144,38 @@ def test_quarantine_stream_keeps_each_invalid_request_once(spark, odd):
     got = spark.read.parquet(f"{run}/bad").select("request_id", "received_at", "errors").collect()
     assert_rows_match(got, rejected.select("request_id", "received_at", "errors").collect())
     assert len({r["request_id"] for r in got}) == len(got)
+
+
+def test_running_sketches_agree_with_exact_statistics(spark, sf001):
+    rows = read_table(spark, sf001, "incident_feed")
+    def start_both(landing, run):
+        jobs.start_running_boxes(feed_stream(spark, landing, 1), f"{run}/boxes", f"{run}/ck-boxes").awaitTermination()
+        return jobs.start_frequent_values(feed_stream(spark, landing, 1), f"{run}/values", f"{run}/ck-values")
+
+    run = _two_rounds(spark, rows, start_both)
+    killed = {}
+    for label, value in raw_measures(rows).dropna(subset=[spec.LABEL, "nkill"]).select(spec.LABEL, "nkill").collect():
+        killed.setdefault(label, []).append(value)
+    boxes = jobs.read_current(spark, f"{run}/boxes").collect()
+    assert {r[spec.LABEL]: r["n"] for r in boxes} == {label: len(values) for label, values in killed.items()}
+    for box in boxes:
+        values = killed[box[spec.LABEL]]
+        for name, share in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            below, upto = (sum(test(v) for v in values) / len(values) for test in (box[name].__gt__, box[name].__ge__))
+            assert below - 0.01 - 1 / len(values) <= share <= upto + 0.01 + 1 / len(values)
+        assert abs(box["n_outliers"] - sum(not box["whisker_lo"] <= v <= box["whisker_hi"] for v in values)) <= 0.01 * len(values) + 1
+    tops = jobs.read_current(spark, f"{run}/values").collect()
+    for c in spec.CATEGORICALS:
+        exact = {r[0]: r[1] for r in count_by(rows, [c]).collect()}
+        found = {r["value"]: r["n"] for r in tops if r["feature"] == c}
+        assert sorted(found.values()) == sorted(exact.values())[-10:] and all(exact[v] == n for v, n in found.items())
+
+
+def test_frequent_values_stay_right_when_most_are_forgotten(spark):
+    from vigil.operators.summaries import frequent_values
+
+    # Every other row has a value of its own; the rest repeat with shares that halve.
+    rows = spark.range(200_000).selectExpr("if(id % 2 = 0, concat('rare', id), concat('v', floor(-log2((id + 1) / 200001.0)))) AS x")
+    exact = [r["x"] for r in rows.groupBy("x").count().orderBy("count", ascending=False).limit(6).collect()]
+    found = frequent_values(rows.repartition(8), ["x"], 6, tracked=1000).orderBy("n", ascending=False).collect()
+    assert [r["value"] for r in found] == exact

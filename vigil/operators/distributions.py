@@ -140,6 +140,24 @@ def approx_quartiles(df: DataFrame, key: str, value: str, accuracy: int = 10_000
             .select(key, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")))
 
 
+def approx_box_stats(df: DataFrame, key: str, value: str, whisker: float = 1.5, accuracy: int = 10_000) -> DataFrame:
+    """The columns of :func:`box_stats` from one mergeable quantile sketch per key; works on streams too.
+
+    The sketch gives every thousandth of a group's values.  Quartiles and whiskers
+    are values whose ranks are off by about a thousandth of n, and so is ``n_outliers``.
+    """
+    steps = 1000
+    grid = F.percentile_approx(F.col(value).cast("double"), [i / steps for i in range(steps + 1)], accuracy)
+    stats = (df.filter(F.col(key).isNotNull() & F.col(value).isNotNull())
+             .groupBy(key).agg(F.count(F.lit(1)).alias("n"), grid.alias("_grid"))
+             .select(key, "n", "_grid", *[F.col("_grid")[steps * i // 4].alias(name)
+                                          for i, name in enumerate(("q1", "median", "q3"), 1)]))
+    inside = F.filter("_grid", lambda v: (v >= F.col("lo_fence")) & (v <= F.col("hi_fence")))
+    return with_fences(stats, whisker).withColumn("_inside", inside).select(
+        key, "n", "q1", "median", "q3", F.array_min("_inside").alias("whisker_lo"), F.array_max("_inside").alias("whisker_hi"),
+        F.round(F.col("n") * (1 - F.size("_inside") / (steps + 1))).cast("long").alias("n_outliers"))
+
+
 # -- kernel densities ---------------------------------------------------------
 
 def _grid_from_stats(stats: DataFrame, key: str, points: int) -> DataFrame:

@@ -6,9 +6,13 @@ so a hot key costs one row per task in the shuffle.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigil.operators.joins import stored
+
 
 def count_by(df: DataFrame, keys, name: str = "n", dropna: bool = False, sort: bool = False) -> DataFrame:
     """Rows per key combination; NULL keys form their own group unless ``dropna``."""
@@ -97,3 +101,50 @@ def sums_by(df: DataFrame, key: str, cols, order_by: str | None = None) -> DataF
     if order_by:
         out = out.orderBy(F.col(order_by).desc(), F.col(key).asc_nulls_last())
     return out
+
+
+def weak_segments(df: DataFrame, cols, hit: str = "hit", least_share: float = 0.01, ratio: float = 0.5) -> DataFrame:
+    """Segments of one or two columns' values where ``hit`` (0 or 1) is far rarer than over all rows.
+
+    A segment needs ``least_share`` of all rows, and a share of hits below
+    ``ratio`` times that of all.  Returns (feature_1, value_1, feature_2, value_2,
+    incidents, correct, accuracy); for one column the second pair is empty text.
+    A pair is no larger than either of its values, so only values that are frequent
+    alone, at most 1 / ``least_share`` for each column, are combined.
+    """
+    counts = stored(df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"), F.sum(hit).alias("hits")))
+    total = counts.agg(F.sum("n").alias("n"), F.sum("hits").alias("hits")).first()
+    if not total["n"]:
+        total = {"n": 0, "hits": 0}
+    enough = F.col("incidents") >= F.lit(least_share * total["n"] * (1 - 1e-12))  # 1 percent of 2900 is 29
+    sums = [F.sum("n").alias("incidents"), F.sum("hits").alias("correct")]
+
+    def cell(i, j=None):
+        name, value = (F.lit(""), F.lit("")) if j is None else (F.lit(cols[j]), F.col(cols[j]))
+        return F.struct(F.lit(cols[i]).alias("feature_1"), F.col(cols[i]).alias("value_1"),
+                        name.alias("feature_2"), value.alias("value_2"))
+
+    keys = ["feature_1", "value_1", "feature_2", "value_2"]
+    single = counts.select("n", "hits", F.inline(F.array(*[cell(i) for i in range(len(cols))])))
+    single = stored(single.filter("value_1 IS NOT NULL").groupBy(*keys).agg(*sums).filter(enough))
+    frequent = {c: [] for c in cols}
+    for row in single.select("feature_1", "value_1").collect():  # at most 1 / least_share for each column
+        frequent[row["feature_1"]].append(row["value_1"])
+    kept = counts.select("n", "hits", *[F.when(F.col(c).isin(frequent[c]), F.col(c)).alias(c) for c in cols])
+    kept = kept.groupBy(*cols).agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
+    pairs = kept.select("n", "hits", F.inline(F.array(*[cell(i, j) for i, j in combinations(range(len(cols)), 2)])))
+    pairs = pairs.filter("value_1 IS NOT NULL AND value_2 IS NOT NULL").groupBy(*keys).agg(*sums).filter(enough)
+    found = single.unionByName(pairs).withColumn("accuracy", F.col("correct") / F.col("incidents"))
+    return found.filter(F.col("accuracy") < F.lit(ratio * total["hits"] / max(total["n"], 1)))
+
+
+def frequent_values(df: DataFrame, cols, k: int = 10, tracked: int = 100_000) -> DataFrame:
+    """(feature, value, n): the ``k`` most frequent values of each column, NULL among them, from bounded sketches.
+
+    Counts are exact for a column with up to ``tracked`` distinct values.  Beyond
+    that, a count can be off by 3.5 / ``tracked`` of all rows.  Works on streams too,
+    whose state is then one sketch per column.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in cols])
+    tops = df.select(F.inline(pairs)).groupBy("feature").agg(F.expr(f"approx_top_k(value, {k}, {tracked})").alias("top"))
+    return tops.select("feature", F.inline("top").alias("value", "n"))

@@ -8,9 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil import spec
 from vigil.functions.times import utc_day
 from vigil.operators.requests import score_requests, validate_requests
-from vigil.plans.inputs import feed, reports, requests
+from vigil.operators.summaries import weak_segments
+from vigil.plans.inputs import feed, reports, requests, scored_feed
 from vigil.sources.bundle import bundle_from_tables
 from vigil.sources.tables import table_path
 
@@ -79,3 +81,9 @@ def served_prediction_accuracy(spark: SparkSession, tables_dir: str) -> DataFram
             .join(actual, "request_id", "left").groupBy("month")
             .agg(F.count(F.lit(1)).alias("scored"), F.count("actual").alias("resolved"), correct.alias("correct"),
                  F.try_divide(correct, F.count("actual")).alias("accuracy")))
+
+
+def weak_prediction_segments(spark: SparkSession, tables_dir: str, bundle_path: str | None = None) -> DataFrame:
+    """Kinds of feed incidents, by one or two features, that the model predicts far worse than the rest."""
+    hit = (F.col("predicted_label") == F.col(spec.LABEL)).cast("long").alias("hit")
+    return weak_segments(scored_feed(spark, tables_dir, bundle_path).select(*spec.CATEGORICALS, hit), spec.CATEGORICALS)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil import spec
-from vigil.operators.classifier import correct_predictions, encode_and_predict
-from vigil.operators.clean import split_by_dates
+from vigil.operators.classifier import accuracy, correct_predictions, encode_and_predict
+from vigil.operators.clean import clean_incidents, split_by_dates
 from vigil.operators.drift import drift
 from vigil.operators.joins import stored
+from vigil.operators.split import keyed_split
 from vigil.plans.expected_sql import CLEAN_FEED, CLEAN_REPORTS, SLOTS
-from vigil.plans.inputs import clean_feed, clean_reports, reports
+from vigil.plans.inputs import clean_feed, clean_reports, feed, model, reports
 from vigil.plans.modeling import model_path, train_classifier
 from vigil.sources.bundle import load_bundle
 from vigil.sources.csv import csv_sink
@@ -76,3 +77,28 @@ def train_then_score_feed(spark: SparkSession, tables_dir: str, bundle_path: str
                               "train_rows long, test_rows long, accuracy double").write.parquet(f"{version}/accuracy")
         csv_sink(correct_predictions(scored), f"{version}/correct_predictions")
     return scored
+
+
+def retrain_and_promote(spark: SparkSession, tables_dir: str, bundle_path: str | None = None,
+                        serving_path: str | None = None) -> DataFrame:
+    """Train on the export and the feed, and publish the new model only if it predicts held-out feed rows better.
+
+    The current model is the one at ``bundle_path``, or the one stored as tables.
+    The candidate is saved apart.  If promoted, it becomes the newest version at
+    ``serving_path``; the version before it stays there for a return.
+    """
+    current = model(spark, tables_dir, bundle_path)
+    arrived, _ = split_by_dates(keyed_split(feed(spark, tables_dir).dropna(subset=[spec.LABEL])))
+    export, _ = split_by_dates(reports(spark, tables_dir).dropna(subset=[spec.LABEL]))
+    columns = spec.SLOTS + (spec.LABEL,)
+    train = stored(export.select(*columns).unionAll(arrived.filter("is_train").select(*columns)))
+    test = stored(clean_incidents(arrived.filter("NOT is_train").select(*columns)))
+    candidate = train_classifier(train, bundle_path=model_path(spark, "attack_classifier_candidate"), split="random",
+                                 train_share=1.0, evaluate=False).bundle
+    before, after = (accuracy(encode_and_predict(test, bundle)).first() for bundle in (current, candidate))
+    promoted = before["accuracy"] is not None and after["correct_rows"] > before["correct_rows"]
+    if promoted:
+        candidate.save(serving_path or bundle_path or model_path(spark, "attack_classifier_serving"))
+    return spark.createDataFrame(
+        [(train.count(), before["test_rows"], before["accuracy"], after["accuracy"], promoted)],
+        "train_rows long, test_rows long, current_accuracy double, candidate_accuracy double, promoted boolean")

@@ -17,9 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from vigil import spec
 from vigil.operators.classifier import encode_and_predict
 from vigil.operators.clean import clean_incidents, raw_measures, split_by_dates
-from vigil.operators.distributions import correlation_sums, correlations_from_sums
+from vigil.operators.distributions import approx_box_stats, correlation_sums, correlations_from_sums
 from vigil.operators.requests import parse_requests, validate_requests
-from vigil.operators.summaries import pivot_values, unpivot_counts
+from vigil.operators.summaries import frequent_values, pivot_values, unpivot_counts
 from vigil.operators.surges import add_counts, arrivals, count_changes, surges
 from vigil.sources.csv import WRITE_OPTIONS
 from vigil.sources.bundle import ModelBundle
@@ -246,6 +246,23 @@ def start_measure_correlations(stream: DataFrame, output: str, checkpoint: str,
                            checkpoint, available_now, interval)
 
 
+def start_running_boxes(stream: DataFrame, output: str, checkpoint: str, key: str = spec.LABEL, value: str = "nkill",
+                        available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Keep box statistics of a raw measure per ``key`` current at ``output``.
+
+    The state is one quantile sketch per group, so it does not grow with the rows.
+    """
+    return _start_complete(approx_box_stats(raw_measures(stream, [value]), key, value),
+                           lambda df, folder: df.write.parquet(f"{output}/{folder}"), checkpoint, available_now, interval)
+
+
+def start_frequent_values(stream: DataFrame, output: str, checkpoint: str, cols=spec.CATEGORICALS, k: int = 10,
+                          available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Keep the ``k`` most frequent values of each column current at ``output``, also where values are without number."""
+    return _start_complete(frequent_values(stream, cols, k), lambda df, folder: df.write.parquet(f"{output}/{folder}"),
+                           checkpoint, available_now, interval)
+
+
 def start_region_surges(stream: DataFrame, output: str, checkpoint: str,
                         available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Keep the number of new incidents per region and day current at ``output``; see :func:`read_surges`.
