@@ -46,13 +46,13 @@ class Pieces:
         self.words, self.bounds = hasher.column(rows.column("text"))
         ids = rows.column("doc_id").fill_null(LAST).to_numpy(zero_copy_only=False)
         size = np.diff(self.bounds)
-        text = np.repeat(np.arange(len(size)), size)
+        text = np.repeat(np.arange(len(size), dtype=np.int32), size)
         count = max(len(self.words) - WINDOW + 1, 0)
         whole = np.flatnonzero(text[:count] == text[WINDOW - 1:]) if count else np.zeros(0, np.int64)
         gram = np.zeros(max(len(self.words) - ANCHOR + 1, 0), np.uint64)
         for i in range(ANCHOR):
             gram = mix(gram + self.words[i:i + len(gram)])
-        place = (whole + sliding_window_view(gram, SHARING)[whole].argmin(1)) if len(whole) else whole
+        place = whole + least_within(gram, count)[whole]
         new = np.flatnonzero(np.append(True, (np.diff(place) != 0) | (np.diff(whole) != 1))[:len(place)])
         self.start, self.windows = whole[new], np.diff(np.append(new, len(place)))
         self.anchor, self.doc = gram[place[new]], ids[text[self.start]] if len(new) else ids[:0]
@@ -129,6 +129,16 @@ def reply_owners(key: np.ndarray, values: np.ndarray, block: np.ndarray) -> tupl
     return answers, np.zeros(1)
 
 
+def least_within(gram: np.ndarray, count: int) -> np.ndarray:
+    """How far after each of the first ``count`` places the smallest of its ``SHARING`` next values lies, the first of equals."""
+    least, at = gram[:count].copy(), np.zeros(count, np.int8)
+    for i in range(1, SHARING):
+        smaller = gram[i:i + count] < least
+        np.copyto(least, gram[i:i + count], where=smaller)
+        at[smaller] = i
+    return at
+
+
 def nth(sizes: np.ndarray) -> np.ndarray:
     """0, 1, ... within each of consecutive runs."""
     sizes = sizes.astype(np.int64)
