@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from vigil.llm.batches import PARTS, add_parts, array_parts
+from vigil.llm.batches import PARTS, add_parts, array_parts, slices
 from vigil.llm.words import WordHasher, utf8
 
 QUERY_BYTES = 4 << 20  # of query text searched in one pass over the documents
@@ -137,19 +137,11 @@ class Shard:
         return part.sum(1), self.keys[split] % self.documents
 
 
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in batches of a bounded size, or of one row."""
-    for batch in batches:
-        rows = max(1, batch.num_rows * SLICE_BYTES // max(1, batch.nbytes))
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
-
-
 def statistics(texts: DataFrame, queries: Queries) -> np.ndarray:
     """The documents that hold each term of the vocabulary, then those that hold any term, then all terms."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, total = WordHasher(), np.zeros(len(queries.vocabulary) + 2)
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE_BYTES):
             hashes, bounds = terms(batch.column(0), hasher)
             sizes = np.diff(bounds)
             known, term = queries.find(hashes)
@@ -193,7 +185,7 @@ def search_block(rows: DataFrame, items: pa.Array, queries: Queries, id_field: T
             return pa.RecordBatch.from_arrays(
                 [pa.array(query), items.take(pa.array(query)), held.take(pa.array(docs)), pa.array(scores)], found.names)
 
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE_BYTES):
             hashes, bounds = terms(batch.column(1), hasher)
             known, term = queries.find(hashes)
             lengths = np.diff(bounds)

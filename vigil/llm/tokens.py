@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -75,11 +76,51 @@ class TextEncoder(dict):
         return b"".join(map(self.__getitem__, CHUNKS(text or ""))) + end
 
 
+# How byte-level tokenizers split text before they merge its bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+class ByteEncoder:
+    """Whole texts by a byte-level vocabulary, merged by rank: the same ids in less time, and nothing to remember."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        import tiktoken
+
+        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def ids(self, text: str | None, end_id: int | None = None) -> bytes:
+        ids = self.encoding.encode_to_numpy(text or "", disallowed_special=())
+        return (ids if end_id is None else np.append(ids, np.uint32(end_id))).astype("<u4").tobytes()
+
+
+def byte_ranks(spec: str) -> dict[bytes, int] | None:
+    """A tokenizer file's tokens as bytes, if it merges bytes in the order of their ids and does nothing else to a text."""
+    file = json.loads(spec)
+    model, split = file["model"], file["pre_tokenizer"] or {}
+    plain = not file["normalizer"] and split.get("type") == "ByteLevel" and split.get("use_regex", True)
+    if not plain or split["add_prefix_space"] or model.get("type") != "BPE" or model.get("dropout"):
+        return None
+    merged = [model["vocab"]["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in model["merges"]]
+    if merged != sorted(merged):
+        return None
+    hidden = {chr(c): b for b, c in VISIBLE.items()}
+    named = {token["content"] for token in file["added_tokens"]}
+    return {bytes(hidden.get(c, ord(c)) for c in token): i for token, i in model["vocab"].items() if token not in named}
+
+
+def id_kind(spec: str, *more: int) -> str:
+    """The numpy type for a tokenizer's ids, and ``more``: 16 bits if they fit, else 32."""
+    file = json.loads(spec)
+    ids = [*file["model"]["vocab"].values(), *(token["id"] for token in file["added_tokens"]), *more]
+    return "<u2" if max(ids) < 1 << 16 else "<u4"
+
+
 @lru_cache(maxsize=2)
-def encoder(spec: str) -> TextEncoder:
-    """This process's encoder for a tokenizer; its remembered chunks serve all later tasks."""
+def encoder(spec: str) -> TextEncoder | ByteEncoder:
+    """This process's encoder for a tokenizer; what it remembers serves all later tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return TextEncoder(spec)
+    ranks = byte_ranks(spec)
+    return ByteEncoder(ranks) if ranks else TextEncoder(spec)
 
 
 def encode_column(texts: pa.Array, spec: str, end_id: int | None) -> list[bytes]:
