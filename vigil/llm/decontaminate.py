@@ -8,9 +8,11 @@
    cosine in that space.
 4. Each candidate is checked word by word: the longest common subsequence must
    cover enough of the item, and enough of its answer (the last sentence).
+5. A short item is easily lost among a window's other words, so all items are also
+   looked up word for word, whatever their length.  Paraphrases are found from
+   ``MIN_WORDS`` words on.
 
-Null and empty texts match nothing, and neither do items of fewer than
-``MIN_WORDS`` words.  Repeated documents and items give repeated matches.  An
+Null and empty texts match nothing, and neither do items without words.  Repeated documents and items give repeated matches.  An
 empty table on either side gives an empty result.
 """
 
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.llm.batches import PARTS, add_parts, array_parts
-from vigil.llm.words import WordHasher
+from vigil.llm.words import WordHasher, mix
 
 TERMS = 8192
 RANK = 64
@@ -35,6 +37,7 @@ PASSAGE = 256  # words of a passage in the decomposition
 STEP = 16  # words; a search window is two steps long
 NEAR = 0.45  # least cosine of a candidate
 MIN_WORDS = 5
+OPENING = 8  # words by which items are looked up as they are
 ITEM_BLOCK = 20_000  # items compared in one pass over the documents
 
 
@@ -149,6 +152,47 @@ class Item:
                 (matched >> self.words - self.answer).bit_count() / self.answer)
 
 
+class Phrases:
+    """The items as they are, looked up by their first words wherever the first one stands."""
+
+    def __init__(self, items: list[np.ndarray]):
+        self.items, self.first = items, np.zeros(1 << 20, bool)
+        self.sizes: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # words looked up -> sorted keys and their items
+        for size in {min(len(words), OPENING) for words in items} - {0}:
+            names = np.array([i for i, words in enumerate(items) if min(len(words), OPENING) == size])
+            rows = np.array([items[i][:size] for i in names])
+            keys = self.keys(rows.ravel(), np.arange(len(rows)) * size, size)
+            order = np.argsort(keys, kind="stable")
+            self.sizes[size] = keys[order], names[order]
+            self.first[rows[:, 0] >> np.uint64(44)] = True
+
+    @staticmethod
+    def keys(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+        key = np.zeros(len(starts), np.uint64)
+        for i in range(size):
+            key = mix(key + words[starts + i])
+        return key
+
+    def find(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(text, item, first word) for each item in each text once, at its first place."""
+        starts = np.flatnonzero(self.first[hashes >> np.uint64(44)])
+        ends = bounds[np.searchsorted(bounds, starts, "right")]
+        for size, (known, items) in self.sizes.items():
+            at = starts[starts + size <= ends]
+            keys = self.keys(hashes, at, size)
+            low, high = np.searchsorted(known, keys), np.searchsorted(known, keys, "right")
+            at = np.repeat(at, high - low)
+            item = items[np.arange(len(at)) + np.repeat(low - np.cumsum(high - low) + high - low, high - low)]
+            for i in np.unique(item).tolist():
+                words, own = self.items[i], at[item == i]
+                own = own[own + len(words) <= bounds[np.searchsorted(bounds, own, "right")]]
+                for nth in range(size, len(words)):
+                    own = own[hashes[own + nth] == words[nth]]
+                texts, once = np.unique(np.searchsorted(bounds, own, "right") - 1, return_index=True)
+                for text, place in zip(texts.tolist(), own[once].tolist()):
+                    yield text, i, place - int(bounds[text])
+
+
 def answer_words(text: str) -> int:
     """Number of words in the last sentence."""
     last = re.split(r"(?<=[.!?])[\x20\x09-\x0D]+", text.strip(" \t\n\r\x0b\x0c"))[-1]
@@ -180,7 +224,8 @@ def search(items: pa.Table, space: np.ndarray, least: float, least_answer: float
     hashes, bounds = WordHasher(fold_case=True).column(texts)
     kept = np.flatnonzero(np.diff(bounds) >= MIN_WORDS)
     known = [Item(hashes[bounds[i]:bounds[i + 1]], answer_words(texts[i].as_py())) for i in kept.tolist()]
-    names = items["item_id"].take(pa.array(kept)).combine_chunks()
+    phrases = Phrases([hashes[a:b] for a, b in zip(bounds, bounds[1:])])
+    names = items["item_id"].combine_chunks()
     term = terms(hashes)
     queries = directions(np.array([space[term[bounds[i]:bounds[i + 1]]].sum(0) for i in kept]).reshape(
         len(kept), space.shape[1]))
@@ -190,7 +235,7 @@ def search(items: pa.Table, space: np.ndarray, least: float, least_answer: float
         for batch in batches:
             hashes, bounds = hasher.column(batch.column(1))
             place, first, text = windows(hashes, bounds, space)
-            best: dict[tuple[int, int], tuple[float, float, int]] = {}
+            best = {(text, item): (1.0, 1.0, -at) for text, item, at in phrases.find(hashes, bounds)}
             for at in range(0, len(place) if len(known) else 0, 8192):
                 window, item = np.nonzero(place[at:at + 8192] @ queries.T >= NEAR)
                 for w, i in zip((window + at).tolist(), item.tolist()):
@@ -198,7 +243,7 @@ def search(items: pa.Table, space: np.ndarray, least: float, least_answer: float
                     start = max(first[w] - size, bounds[text[w]])
                     share = known[i].common(hashes[start:min(first[w] + 2 * STEP + size, bounds[text[w] + 1])])
                     if share[0] >= least and share[1] >= least_answer:
-                        key = (int(text[w]), i)
+                        key = (int(text[w]), int(kept[i]))
                         best[key] = max(best.get(key, (0.0, 0.0, 0)), (*share, -int(first[w] - bounds[text[w]])))
             if best:
                 docs, found = (pa.array(x) for x in zip(*best))
