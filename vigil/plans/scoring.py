@@ -46,11 +46,13 @@ def calibrate_feed_probabilities(spark: SparkSession, tables_dir: str, bundle_pa
     """
     rows, _ = split_by_dates(clean_reports(spark, tables_dir))
     held_out = encode_and_predict(keyed_split(rows).filter(~F.col("is_train")), model(spark, tables_dir, bundle_path))
-    curve = fit_calibration(held_out.select("probability", (F.col("predicted_label") == F.col(spec.LABEL)).cast("double").alias("hit")))
+    # Both scored tables are stored: the optimizer would copy the scoring into every later expression.
+    hit = (F.col("predicted_label") == F.col(spec.LABEL)).cast("double").alias("hit")
+    curve = fit_calibration(stored(held_out.select("probability", hit)))
     if curve:
         save_calibration(spark, curve, curve_path or published_path(spark, "calibration"))
     scored = scored_feed(spark, tables_dir, bundle_path).select("incident_id", "predicted_label", "probability")
-    return calibrate(scored, curve)
+    return calibrate(stored(scored), curve)
 
 
 def class_probability_histogram(spark: SparkSession, tables_dir: str, bundle_path: str | None = None) -> DataFrame:
