@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["incident_reports", "incident_feed", "score_requests", "model_vocab", "model_scaler", "model_coefs"]
+TABLES = ["incident_reports", "incident_feed", "score_requests", "request_outcomes", "model_vocab", "model_scaler", "model_coefs"]
 
 
 def data_root() -> str:

@@ -257,6 +257,13 @@ VALID_REQUESTS = (
     + ", ".join(f"greatest(TRY_CAST(trim({c}) AS INTEGER), 0)::DOUBLE AS {c}" for c in MEASURES) + ", "
     + ", ".join(CATEGORICALS)
     + f" FROM ({CHECKED_REQUESTS}) WHERE len(errors) = 0")
+# Valid requests with the attack type that was established last, where there is one.
+LABELED_REQUESTS_SQL = f"""
+SELECT request_id, {", ".join(SLOTS)}, attacktype1_txt
+FROM ({VALID_REQUESTS}) JOIN (
+  SELECT DISTINCT request_id, attacktype1_txt FROM request_outcomes
+  QUALIFY rank() OVER (PARTITION BY request_id ORDER BY confirmed_at DESC) = 1) USING (request_id)
+WHERE attacktype1_txt IS NOT NULL"""
 UNSEEN_VALUE_COUNTS = "\nUNION ALL ".join(
     f"SELECT '{c}' AS feature, count(*)::BIGINT AS requests, "
     f"count(*) FILTER (WHERE {c} NOT IN (SELECT value FROM model_vocab WHERE feature = '{c}'))::BIGINT AS unseen "

@@ -23,6 +23,10 @@ def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "score_requests")
 
 
+def outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "request_outcomes")
+
+
 def clean_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labeled export with missing text as 'Unknown' and measures as clean doubles."""
     return clean_incidents(reports(spark, tables_dir))

@@ -88,6 +88,10 @@ SCORE_REQUESTS = T.StructType(
     )
     + _fields(*[(name, T.StringType()) for name in REQUEST_FIELDS])
 )
+# Attack types established after a request was scored; a later finding replaces an earlier one.
+REQUEST_OUTCOMES = T.StructType(
+    _fields(("request_id", T.LongType()), ("confirmed_at", T.TimestampType()), (LABEL, T.StringType()))
+)
 # A saved vocabulary entry: (feature, value) -> idx.
 MODEL_VOCAB = T.StructType(
     _fields(("feature", T.StringType()), ("value", T.StringType()), ("idx", T.IntegerType()))
@@ -110,6 +114,7 @@ SCHEMAS = {
     "incident_reports": INCIDENT_REPORTS,
     "incident_feed": INCIDENT_FEED,
     "score_requests": SCORE_REQUESTS,
+    "request_outcomes": REQUEST_OUTCOMES,
     "model_vocab": MODEL_VOCAB,
     "model_scaler": MODEL_SCALER,
     "model_coefs": MODEL_COEFS,

@@ -18,6 +18,7 @@ from vigil import spec
 from vigil.operators.classifier import encode_and_predict
 from vigil.operators.clean import clean_incidents, raw_measures, split_by_dates
 from vigil.operators.distributions import approx_box_stats, correlation_sums, correlations_from_sums
+from vigil.operators.outcomes import labeled_changes, newest_rows, requests_with_outcomes
 from vigil.operators.requests import parse_requests, validate_requests
 from vigil.operators.summaries import frequent_values, pivot_values, unpivot_counts
 from vigil.operators.surges import add_counts, arrivals, count_changes, surges
@@ -290,6 +291,31 @@ def read_surges(spark: SparkSession, output: str) -> DataFrame:
     return surges(read_current(spark, output))
 
 
+def start_learning_from_outcomes(requests: DataFrame, outcomes: DataFrame, output: str, checkpoint: str,
+                                 available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Turn served requests into labeled rows as their attack types are established; see :func:`read_labeled_requests`.
+
+    Each batch adds a folder with the rows that it changes: new ones, revised
+    ones, and withdrawn ones without a label.  The state has one entry for every
+    valid request and every outcome's request, on disk, since either may come first.
+    """
+    def handle(known: DataFrame, batch_id: int) -> None:
+        labeled_changes(known).write.parquet(f"{output}/batch={batch_id:012d}/attempt=a{uuid.uuid4().hex[:12]}")
+
+    writer = (requests_with_outcomes(requests, outcomes).writeStream.outputMode("update").foreachBatch(handle)
+              .option("checkpointLocation", checkpoint))
+    with state_on_disk(requests.sparkSession):
+        return _trigger(writer, available_now, interval).start()
+
+
+def read_labeled_requests(spark: SparkSession, output: str) -> DataFrame:
+    """The served requests whose attack type is known by now, one row each, for the next training.
+
+    A batch that ran again has written the same rows twice, which changes nothing.
+    """
+    return newest_rows(spark.read.parquet(output).drop("attempt"), "batch")
+
+
 def read_wide_pivot(spark: SparkSession, path: str, row: str = "region_txt", name: str = spec.LABEL) -> DataFrame:
     """The newest wide table written by :func:`start_region_attack_pivot`, as its non-empty cells."""
     wide = spark.read.parquet(current_version(spark, path))

@@ -22,3 +22,7 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return parquet_stream(spark, path, spec.SCORE_REQUESTS, max_files_per_trigger)
+
+
+def outcome_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return parquet_stream(spark, path, spec.REQUEST_OUTCOMES, max_files_per_trigger)
