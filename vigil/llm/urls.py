@@ -2,8 +2,9 @@
 
 A rule names a host and the start of a path, and fits the host's subdomains too.
 Each URL is expanded into its host suffixes combined with its path prefixes.  The
-expressions meet the rules on the first four bytes of their SHA-256; the full
-digests confirm a match, and the longest rule decides.
+expressions meet the rules on the first four bytes of their SHA-256 alone, where a
+list holds all rules with these bytes; the full digest picks the right one from
+it, and the longest rule decides.
 
 A null URL, or one without ``://``, has an empty host and path and fits no rule.
 Every row gives one row.  Of two rules for one host and path, a block wins.
@@ -22,6 +23,7 @@ RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/"
          ("net/es/", "block"), ("net/fr/", "block")]
 RULE_FIELDS = "rule string, verdict string"
 DEFAULT = "allow"
+PREFIX_DIGITS = 8  # hexadecimal digits of a digest that URLs and rules meet on
 
 
 def host_of(url: Column) -> Column:
@@ -53,12 +55,15 @@ def judge(urls: DataFrame, rules: DataFrame, url: str = "url", default: str = DE
     rows = urls.select(F.struct(*[F.col(f"`{c}`") for c in urls.columns]).alias("row"),
                        host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     digest = lambda text: F.sha2(text.cast("binary"), 256)
+    prefix = lambda found: F.substring(found, 1, PREFIX_DIGITS)
     expanded = (rows.groupBy("host", "path").count()
                 .select("host", "path", F.explode(expressions(F.col("host"), F.col("path"), *sizes)).alias("expression"))
                 .select("host", "path", digest(F.col("expression")).alias("found")))
-    listed = rules.select("rule", "verdict", digest(F.col("rule")).alias("listed"))
-    best = (expanded.join(listed, (F.substring("found", 1, 8) == F.substring("listed", 1, 8))
-                          & (F.col("found") == F.col("listed")))
+    listed = (rules.select(F.struct(digest(F.col("rule")).alias("digest"), "rule", "verdict").alias("entry"))
+              .groupBy(prefix(F.col("entry.digest")).alias("prefix")).agg(F.collect_list("entry").alias("entries")))
+    confirmed = F.filter("entries", lambda entry: entry["digest"] == F.col("found"))
+    best = (expanded.join(listed, prefix(F.col("found")) == F.col("prefix"))
+            .select("host", "path", F.inline(confirmed))
             .groupBy("host", "path")
             .agg(F.max(F.struct(F.length("rule").alias("size"), "rule", "verdict")).alias("best")))
     return rows.join(best, ["host", "path"], "left").select(
