@@ -63,3 +63,21 @@ def test_whole_notices(spark):
     table = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
     got = {row["doc_id"]: row["licenses"] for row in find_licenses(table).collect()}
     assert got == {i: found for i, (_, found) in enumerate(cases)}
+
+
+GPL_TWO = GPL.replace("free software:", "free software;").replace("Foundation, either version 3", "Foundation; either version 2")
+MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+
+
+def test_short_statements_and_other_notices(spark):
+    cases = [("This project is licensed under the MIT License.", ["MIT"]), (GPL_TWO, ["GPL-2.0-or-later"]), (MPL, ["MPL-2.0"]),
+             ("This file is licensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
+             ("// SPDX-License-Identifier: Apache-2.0\nint x;", ["Apache-2.0"]), ("# SPDX-License-Identifier: MIT", ["MIT"]),
+             ("This library is not licensed under the MIT License.", []), ("SPDX-License-Identifier: Other-1.0", []),
+             ("Licensed under the MIT License.\nDistributed under the BSD 3-Clause License", ["MIT", "BSD-3-Clause"]),
+             (None, []), ("", [])]
+    table = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    got = {row["doc_id"]: row["licenses"] for row in find_licenses(table).collect()}
+    assert got == {i: found for i, (_, found) in enumerate(cases)}
