@@ -1,10 +1,12 @@
 """Choosing a classifier: its report, its use of training rows only, and the published bundle."""
 
+import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_rows_match
 from vigil import spec
-from vigil.operators.selection import load_classifier
+from vigil.operators.selection import ALIKE, NAMED, alike_together, candidates, fit_kind, load_classifier
 from vigil.operators.split import keyed_split
 from vigil.plans.inputs import clean_reports
 from vigil.plans.selection import select_attack_classifier
@@ -41,3 +43,34 @@ def test_the_best_kind_predicts_held_out_rows(spark, sf001):
     columns = ["weaptype1_txt", spec.LABEL]
     hits = simple_rule_hits(rows.filter("is_train").select(*columns).toPandas(), test.select(*columns).toPandas())
     assert scored.filter(F.col("predicted_label") == F.col(spec.LABEL)).count() > hits - 0.01 * test.count()
+
+
+def named_rows(spark):
+    """Rows made up for the test: 400 rows with 12 combinations of names and label."""
+    return spark.range(400).select(
+        *[F.concat(F.lit(f"{name} "), (F.col("id") % (2 + k % 2)).cast("string")).alias(name) for k, name in enumerate(NAMED)],
+        F.when(F.col("id") % 7 < 5, F.col("id") % 2).otherwise(1 - F.col("id") % 2).cast("int").alias("label"))
+
+
+@pytest.mark.parametrize("name", ["bayes", "linear"])
+def test_kinds_that_weigh_names_fit_counted_combinations(spark, monkeypatch, name):
+    rows, kind, fit, seen = named_rows(spark), candidates()[name], Pipeline.fit, []
+    monkeypatch.setattr(Pipeline, "fit", lambda self, df, params=None: seen.append(df) or fit(self, df, params))
+    counted = fit_kind(kind, rows)
+    assert seen[0].count() == rows.distinct().count() < rows.count()
+    assert seen[0].agg(F.sum("weight")).first()[0] == rows.count()
+
+    single = fit(kind, rows.withColumn("weight", F.lit(1.0)))
+    names = rows.select(*NAMED).distinct().orderBy(*NAMED)
+    for one, other in zip(counted.transform(names).collect(), single.transform(names).collect(), strict=True):
+        assert one["prediction"] == other["prediction"]
+        assert list(one["probability"]) == pytest.approx(list(other["probability"]), abs=0.001)
+
+
+def test_rows_that_are_alike_lie_together(spark):
+    rows = spark.range(300).select("id", *[(F.col("id") * 7919 % (2 + k)).alias(c) for k, c in enumerate(ALIKE)]).repartition(3)
+    parts = alike_together(rows).rdd.glom().collect()
+    assert sorted(r["id"] for part in parts for r in part) == list(range(300))
+    for part in parts:
+        keys = [tuple(r[c] for c in ALIKE) for r in part]
+        assert keys == sorted(keys)

@@ -19,24 +19,53 @@ from vigil.sources.published import new_version, newest_version
 # Categories whose names are weighed one by one, and the width of the vector they are hashed into.
 NAMED = ("country_txt", "region_txt", "targtype1_txt", "natlty1_txt", "weaptype1_txt")
 HASHED_NAMES = 1 << 10
+# Rows alike in these take the same way through most trees.
+ALIKE = ("weaptype1_txt_index", "targtype1_txt_index", "country_txt_index", "nkill", "nwound", "iyear",
+         "provstate_index", "city_index")
+# Node statistics that the forest gathers in one pass.  They are updated at random places, which is fast
+# only while they fit a processor's cache; with less room the forest makes more passes over the rows.
+PASS_MEGABYTES = 12
 
 
 def candidates() -> dict[str, Pipeline]:
-    """The kinds that compete.  The forest splits on the 16 slots; the others weigh each category name by itself."""
+    """The kinds that compete.  The forest splits on the 16 slots; the others weigh each category name by itself.
+
+    Fit them with :func:`fit_kind`.
+    """
     names = FeatureHasher(inputCols=list(NAMED), outputCol="features", numFeatures=HASHED_NAMES)
     slots = VectorAssembler(inputCols=slot_columns(), outputCol="features")
     return {
-        "bayes": Pipeline(stages=[names, NaiveBayes()]),
-        "linear": Pipeline(stages=[names, LogisticRegression(regParam=0.001, maxIter=50)]),
+        "bayes": Pipeline(stages=[names, NaiveBayes(weightCol="weight")]),
+        "linear": Pipeline(stages=[names, LogisticRegression(regParam=0.001, maxIter=50, weightCol="weight")]),
         "forest": Pipeline(stages=[slots, RandomForestClassifier(
-            numTrees=40, maxDepth=8, maxBins=64, minInstancesPerNode=5, featureSubsetStrategy="0.6", seed=spec.SPLIT_SEED)]),
+            numTrees=40, maxDepth=8, maxBins=64, minInstancesPerNode=5, featureSubsetStrategy="0.6", seed=spec.SPLIT_SEED,
+            maxMemoryInMB=PASS_MEGABYTES)]),
     }
 
 
+def alike_together(encoded: DataFrame) -> DataFrame:
+    """Sort each partition so that neighbouring rows update the same node statistics of a forest."""
+    return encoded.sortWithinPartitions(*ALIKE)
+
+
+def count_names(encoded: DataFrame) -> DataFrame:
+    """Each combination of category names and label once, with its number of rows as ``weight``."""
+    return encoded.groupBy(*NAMED, "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
+def fit_kind(kind: Pipeline, encoded: DataFrame) -> PipelineModel:
+    """Fit one of the :func:`candidates` on all rows.
+
+    A kind that takes weights sees only names, of which there are far fewer
+    combinations than rows, so its passes read the counted combinations.
+    """
+    return kind.fit(count_names(encoded) if kind.getStages()[-1].isSet("weightCol") else encoded)
+
+
 def compare(fit_on: DataFrame, judge_on: DataFrame, kinds: dict[str, Pipeline]) -> dict[str, float]:
     """The share of ``judge_on`` that each kind predicts right after fitting it on ``fit_on``."""
     judge = MulticlassClassificationEvaluator(metricName="accuracy")
-    return {name: judge.evaluate(kind.fit(fit_on).transform(judge_on)) for name, kind in kinds.items()}
+    return {name: judge.evaluate(fit_kind(kind, fit_on).transform(judge_on)) for name, kind in kinds.items()}
 
 
 @dataclass

@@ -9,7 +9,7 @@ from vigil import spec
 from vigil.operators.clean import split_by_dates
 from vigil.operators.encode import encode_with_unknown, fit_vocabulary
 from vigil.operators.joins import stored
-from vigil.operators.selection import ChosenClassifier, candidates, compare, load_classifier
+from vigil.operators.selection import ChosenClassifier, alike_together, candidates, compare, fit_kind, load_classifier
 from vigil.operators.split import keyed_split
 from vigil.plans.inputs import clean_reports
 from vigil.plans.modeling import spread
@@ -31,14 +31,14 @@ def select_attack_classifier(spark: SparkSession, tables_dir: str, path: str | N
     rows = keyed_split(rows.select("incident_id", *spec.SLOTS, spec.LABEL))
     train = rows.filter("is_train")
     vocab = stored(fit_vocabulary(train).select("feature", "value", "idx"))
-    encoded = stored(spread(encode_with_unknown(train, vocab, cols=spec.VOCAB_COLUMNS)
-                            .withColumnRenamed(f"{spec.LABEL}_index", "label")))
+    encoded = stored(alike_together(spread(encode_with_unknown(train, vocab, cols=spec.VOCAB_COLUMNS)
+                                           .withColumnRenamed(f"{spec.LABEL}_index", "label"))))
     kinds = candidates()
     results = compare(encoded.filter(F.col("bucket") < JUDGED_FROM), encoded.filter(F.col("bucket") >= JUDGED_FROM), kinds)
     best = max(results, key=results.get)
     publish(spark.createDataFrame([(name, share, name == best) for name, share in results.items()],
                                   "kind string, accuracy double, chosen boolean"),
             report_path or published_path(spark, "classifier_comparison"))
-    ChosenClassifier(vocab, kinds[best].fit(encoded)).save(path)
+    ChosenClassifier(vocab, fit_kind(kinds[best], encoded)).save(path)
     held_out = rows.filter("NOT is_train").drop("bucket", "is_train")
     return load_classifier(spark, path).predict(held_out).select("incident_id", "predicted_label", "probability")
